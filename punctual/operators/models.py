@@ -158,9 +158,9 @@ def gbt(rounds: int, rate: float, depth: int, rows: float = 1.0, cols: float | N
     )
 
 
-def linear_svm(n_train: int, C: float, max_iter: int = 2000, features_col: str = "_vec") -> LinearSVC:
+def linear_svm(n_train: int, C: float, max_iter: int = 2000, features_col: str = "_vec", tol: float = 1e-6) -> LinearSVC:
     """Hinge loss + ||w||^2 / (2 C n); Spark standardizes internally for conditioning."""
-    return LinearSVC(featuresCol=features_col, labelCol="label", regParam=1.0 / (C * n_train), maxIter=max_iter, tol=1e-8)
+    return LinearSVC(featuresCol=features_col, labelCol="label", regParam=1.0 / (C * n_train), maxIter=max_iter, tol=tol)
 
 
 def estimator(name: str, params: dict, n_train: int, n_features: int = 19):

@@ -218,3 +218,147 @@ def platt_calibration(spark: SparkSession, base: str) -> DataFrame:
     rows = cv.join(svm, on="version_id", how="left_semi").where(F.col("score").isNotNull() & ~F.isnan("score"))
     return fit_platt(rows.select("version_id", F.col("score").alias("margin"), "label"), ["version_id"])
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_LOG_SQL = "(SELECT DISTINCT * FROM prediction_log)"
+
+_COUNTS_SQL = f"""
+SELECT version_id, evaluation,
+       count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+       count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+       count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn
+FROM {_LOG_SQL} WHERE prediction IS NOT NULL GROUP BY version_id, evaluation
+"""
+
+CONFUSION_MATRICES_SQL = f"""
+WITH c AS ({_COUNTS_SQL})
+SELECT version_id, evaluation, 0 AS label, 0 AS prediction, tn AS n FROM c
+UNION ALL SELECT version_id, evaluation, 0, 1, fp FROM c
+UNION ALL SELECT version_id, evaluation, 1, 0, fn FROM c
+UNION ALL SELECT version_id, evaluation, 1, 1, tp FROM c
+"""
+
+_METRICS_SQL = f"""
+SELECT version_id, evaluation, tp + fp + fn + tn AS rows, tp, fp, fn, tn,
+       coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS accuracy,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+       coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2.0 * coalesce(tp / nullif(tp + fp, 0), 0) * coalesce(tp / nullif(tp + fn, 0), 0)
+                / nullif(coalesce(tp / nullif(tp + fp, 0), 0) + coalesce(tp / nullif(tp + fn, 0), 0), 0), 0) AS f1
+FROM ({_COUNTS_SQL})
+"""
+
+BINARY_METRICS_SQL = _METRICS_SQL
+
+_AUC_SQL = f"""
+WITH s AS (SELECT version_id, evaluation, label, score FROM {_LOG_SQL} WHERE score IS NOT NULL AND NOT isnan(score)),
+r AS (SELECT *, rank() OVER (PARTITION BY version_id, evaluation ORDER BY score) AS lo,
+             count(*) OVER (PARTITION BY version_id, evaluation, score) AS ties FROM s)
+SELECT version_id, evaluation,
+       count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 0) AS negatives,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label = 0) > 0 THEN
+         (sum(CASE WHEN label = 1 THEN lo + (ties - 1) / 2.0 END)
+          - count(*) FILTER (WHERE label = 1) * (count(*) FILTER (WHERE label = 1) + 1) / 2.0)
+         / (count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label = 0)) END AS roc_auc
+FROM r GROUP BY version_id, evaluation
+"""
+
+ROC_AUC_SQL = _AUC_SQL
+
+ROC_CURVES_SQL = f"""
+WITH s AS (SELECT version_id, evaluation, label, score FROM {_LOG_SQL} WHERE score IS NOT NULL AND NOT isnan(score)),
+g AS (SELECT version_id, evaluation, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM s GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+             sum(pos) OVER (PARTITION BY version_id, evaluation) AS P, sum(neg) OVER (PARTITION BY version_id, evaluation) AS N,
+             lead(pos) OVER w AS next_pos, lead(neg) OVER w AS next_neg,
+             row_number() OVER w AS i
+      FROM g WINDOW w AS (PARTITION BY version_id, evaluation ORDER BY score DESC)),
+k AS (SELECT * FROM c WHERE i = 1 OR next_pos IS NULL OR NOT (next_pos = pos AND next_neg = neg))
+SELECT version_id, evaluation, CAST(row_number() OVER (PARTITION BY version_id, evaluation ORDER BY score DESC) AS INTEGER) AS point,
+       score AS threshold, fp / nullif(N, 0) AS fpr, tp / nullif(P, 0) AS tpr FROM k
+UNION ALL
+SELECT version_id, evaluation, 0, NULL, CASE WHEN sum(neg) > 0 THEN 0.0 END, CASE WHEN sum(pos) > 0 THEN 0.0 END FROM g GROUP BY ALL
+"""
+
+_VALIDATION_SQL = f"""
+WITH m AS (SELECT version_id, round(accuracy, 4) AS accuracy, round(precision, 4) AS precision, round(recall, 4) AS recall,
+                  round(f1, 4) AS f1 FROM ({_METRICS_SQL}) WHERE evaluation = 'validation'),
+a AS (SELECT version_id, round(roc_auc, 4) AS roc_auc FROM ({_AUC_SQL}) WHERE evaluation = 'validation'),
+j AS (SELECT coalesce(m.version_id, a.version_id) AS version_id, accuracy, precision, recall, f1, roc_auc FROM m FULL JOIN a USING (version_id))
+SELECT CAST(row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model, version_id) AS INTEGER) AS rank,
+       version_id, model, preset, accuracy, precision, recall, f1, roc_auc
+FROM j JOIN model_versions USING (version_id)
+"""
+
+VALIDATION_LEADERBOARD_SQL = _VALIDATION_SQL
+
+LEADERBOARD_CSV_EXPORT_SQL = f"SELECT model, version_id, accuracy, precision, recall, f1, roc_auc FROM ({_VALIDATION_SQL})"
+
+BEST_MODEL_SELECTION_SQL = f"""
+SELECT v.version_id, v.model, v.preset, v.roc_auc, mv.features
+FROM ({_VALIDATION_SQL}) v JOIN model_versions mv USING (version_id) WHERE rank = 1
+"""
+
+TEST_LEADERBOARD_SQL = f"""
+WITH m AS (SELECT version_id, round(accuracy, 4) AS accuracy, round(precision, 4) AS precision, round(recall, 4) AS recall,
+                  round(f1, 4) AS f1 FROM ({_METRICS_SQL}) WHERE evaluation = 'test')
+SELECT rebalanced, CAST(row_number() OVER (PARTITION BY rebalanced ORDER BY f1 DESC, model, version_id) AS INTEGER) AS rank,
+       version_id, model, preset, accuracy, precision, recall, f1
+FROM m JOIN model_versions USING (version_id)
+"""
+
+_FOLDS_SQL = f"""
+SELECT version_id, model, preset, fold,
+       count(*) FILTER (WHERE prediction IS NOT NULL) AS rows,
+       count(*) FILTER (WHERE prediction IS NULL) AS failed,
+       count(*) FILTER (WHERE prediction = label) AS correct,
+       CASE WHEN count(*) FILTER (WHERE prediction IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE prediction = label) / count(*) FILTER (WHERE prediction IS NOT NULL) END AS accuracy
+FROM {_LOG_SQL} JOIN model_versions USING (version_id) WHERE evaluation = 'cv' GROUP BY version_id, model, preset, fold
+"""
+
+CV_FOLD_ACCURACY_SQL = _FOLDS_SQL
+
+CV_ACCURACY_SUMMARY_SQL = f"""
+WITH s AS (SELECT version_id, model, preset, CAST(count(*) AS INTEGER) AS folds, round(avg(accuracy), 4) AS mean_accuracy,
+                  round(stddev_pop(accuracy), 4) AS std_accuracy
+           FROM ({_FOLDS_SQL}) WHERE accuracy IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY preset ORDER BY mean_accuracy DESC, version_id) AS INTEGER) AS rank FROM s
+"""
+
+_BANDS_SQL = f"""
+SELECT log_id, version_id, shipment_id, score, label,
+       CASE WHEN score IS NULL OR isnan(score) THEN NULL WHEN score >= 0.7 THEN 'on time' ELSE 'delayed' END AS decision,
+       CASE WHEN score IS NULL OR isnan(score) THEN NULL WHEN score > 0.8 THEN 'high' WHEN score > 0.6 THEN 'medium' ELSE 'low' END AS confidence_band
+FROM {_LOG_SQL} JOIN model_versions USING (version_id) WHERE evaluation = 'test' AND model <> 'linear_svm'
+"""
+
+DECISION_BANDS_SQL = f"SELECT log_id, version_id, shipment_id, score, decision, confidence_band FROM ({_BANDS_SQL})"
+
+DECISION_MIX_BY_VERSION_SQL = f"""
+SELECT version_id, decision, confidence_band, count(*) AS n, count(*) FILTER (WHERE label = 1) AS on_time_actual
+FROM ({_BANDS_SQL}) WHERE decision IS NOT NULL GROUP BY ALL
+"""
+
+TOP_FEATURES_PER_VERSION_SQL = """
+SELECT version_id, model, rank, feature, weight FROM (
+  SELECT version_id, feature, weight,
+         CAST(row_number() OVER (PARTITION BY version_id ORDER BY weight DESC, feature) AS INTEGER) AS rank
+  FROM (SELECT DISTINCT version_id, feature, weight FROM feature_weights)
+) JOIN model_versions USING (version_id) WHERE rank <= 10
+"""
+
+CONSENSUS_FEATURE_IMPORTANCE_SQL = """
+WITH w AS (SELECT DISTINCT version_id, feature, abs(weight) AS w FROM feature_weights
+           WHERE version_id IN (SELECT version_id FROM model_versions WHERE preset = 'A')),
+n AS (SELECT version_id, feature, coalesce(w / nullif(sum(w) OVER (PARTITION BY version_id), 0), 0) AS w FROM w),
+f AS (SELECT feature, sum(w) / (SELECT count(DISTINCT version_id) FROM n) AS mean_importance,
+             CAST(count(DISTINCT version_id) AS INTEGER) AS versions FROM n GROUP BY feature)
+SELECT CAST(row_number() OVER (ORDER BY mean_importance DESC, feature) AS INTEGER) AS rank, feature, mean_importance, versions
+FROM f QUALIFY rank <= 10
+"""
