@@ -100,13 +100,20 @@ class CellIndex:
             cells = int(round(math.sqrt(max(n, 1) / 8.0)))
         cells = max(1, min(cells, max_cells, max(n, 1)))
         vecs = refs_in.withColumn("_vec", array_to_vector("features"))
-        model = KMeans(k=cells, seed=seed, maxIter=15, initSteps=2, featuresCol="_vec", predictionCol="cell").fit(vecs)
-        centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+        if cells >= 2:
+            model = KMeans(k=cells, seed=seed, maxIter=15, initSteps=2, featuresCol="_vec", predictionCol="cell").fit(vecs)
+            centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+            labelled = model.transform(vecs).drop("_vec")
+        else:
+            width = len(refs_in.select("features").first()["features"]) if n > 0 else 0
+            row = refs_in.agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(width)]).collect()[0] if width else None
+            centers = np.array([[float(row[f"m{i}"] or 0.0) for i in range(width)]]) if width else np.zeros((1, 0))
+            labelled = refs_in.withColumn("cell", F.lit(0))
         self.centers = centers
         center_table = spark.createDataFrame(
             [(i, [float(v) for v in c]) for i, c in enumerate(centers)], "cell int, centroid array<double>"
         )
-        assigned = model.transform(vecs).drop("_vec").join(F.broadcast(center_table), on="cell")
+        assigned = labelled.join(F.broadcast(center_table), on="cell")
         assigned = assigned.withColumn("_r", F.sqrt(_squared_distance(F.col("features"), F.col("centroid"))))
         stats = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("count"), F.max("_r").alias("radius")).collect()
         c = len(centers)
