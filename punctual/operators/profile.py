@@ -182,33 +182,51 @@ def crosstab_label(df: DataFrame, cols: list[str], label: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str], with_counts: bool = True) -> DataFrame:
     """a, b, [n,] r: pairwise-complete Pearson correlation for every ordered pair.
 
-    One aggregation computes the co-moments of all pairs; r is null when fewer
-    than two complete rows exist or a column is constant on them.
+    Each row is exploded into one (a, b, x, y) entry per unordered pair with
+    both values present, and the co-moments are aggregated per pair.  The
+    explosion feeds the map-side partial aggregation directly, so only one
+    small partial row per pair and task is shuffled, and the plan stays the
+    same size whatever the number of columns.  r is null when fewer than two
+    complete rows exist or a column is constant on them.
     """
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = F.col(cols[j]).cast("double"), F.col(cols[i]).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
+    entries = F.array(
+        *[
+            F.when(
+                F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull(),
+                F.struct(
+                    F.lit(i).alias("i"),
+                    F.lit(j).alias("j"),
+                    F.col(cols[i]).cast("double").alias("x"),
+                    F.col(cols[j]).cast("double").alias("y"),
+                ),
+            )
+            for i, j in pairs
         ]
-    agg = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        sxx, syy, sxy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        if i == j:
-            r = F.when(sxx > 0, F.lit(1.0))
-        else:
-            raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        n = F.coalesce(F.col(f"n_{i}_{j}"), F.lit(0)).cast("long")
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), n.alias("n"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"), n.alias("n"), r.alias("r")))
-    out = agg.select(F.explode(F.array(*entries)).alias("_e")).select("_e.a", "_e.b", "_e.n", "_e.r")
+    )
+    stacked = df.select(F.explode(F.array_compact(entries)).alias("_p")).select("_p.*")
+    moments = stacked.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(
+        (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))),
+    )
+    one = moments.select("i", "j", F.col("n").cast("long").alias("n"), r.alias("r"))
+    both = one.unionByName(one.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r"))
+    # every pair appears, with n = 0 and a null r when no row has both values
+    grid = df.sparkSession.createDataFrame([(i, j) for i in range(len(cols)) for j in range(len(cols))], "i int, j int")
+    out = grid.join(both, on=["i", "j"], how="left").select(
+        F.element_at(names, F.col("i") + 1).alias("a"),
+        F.element_at(names, F.col("j") + 1).alias("b"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "r",
+    )
     return out if with_counts else out.drop("n")
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +132,8 @@ def fit_medians(train_rows: DataFrame) -> dict[str, float]:
 
 def build_training_table(shipments: DataFrame, domains: list[FieldDomain], seed: int = 42) -> TrainingBuild:
     split_rows, quarantine = split_valid_rows(shipments, domains, seed)
+    # read twice (train medians, then the table): keep it rather than recompute the split
+    split_rows = split_rows.persist(StorageLevel.MEMORY_AND_DISK)
     medians = fit_medians(split_rows.where(F.col("split") == "train"))
     state = FeatureState(levels=category_levels(domains), medians=medians)
     table = prepare_features(split_rows, state, keep=["id", "label", "split"]).select(*TRAINING_COLUMNS)
