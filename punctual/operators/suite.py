@@ -82,18 +82,22 @@ def fit_rbf_svm(
     z = mdl.fourier_features(train, w, b).persist(StorageLevel.MEMORY_AND_DISK)
     n = z.count()
     folded = stratified_folds(z, folds, shuffle=True, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
-    oof = []
-    for f in range(folds):
+
+    def out_of_fold(f: int) -> DataFrame:
         part = folded.where(F.col("fold") != f)
-        n_part = part.count()
-        svc = mdl.linear_svm(n_part, C, max_iter).fit(mdl.vectors(part))
+        svc = mdl.linear_svm(part.count(), C, max_iter).fit(mdl.vectors(part))
         held = svc.transform(mdl.vectors(folded.where(F.col("fold") == f)))
-        oof.append(held.select(F.lit(1).alias("g"), vector_to_array(F.col("rawPrediction"))[1].alias("margin"), "label"))
+        return held.select(F.lit(1).alias("g"), vector_to_array(F.col("rawPrediction"))[1].alias("margin"), "label")
+
+    # the fold fits are independent and latency-bound: run them side by side
+    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+        final = pool.submit(lambda: mdl.linear_svm(n, C, max_iter).fit(mdl.vectors(z)))
+        oof = list(pool.map(out_of_fold, range(folds)))
+        svc = final.result()
     margins = oof[0]
     for m in oof[1:]:
         margins = margins.unionByName(m)
     platt = fit_platt(margins, ["g"]).collect()[0]
-    svc = mdl.linear_svm(n, C, max_iter).fit(mdl.vectors(z))
     folded.unpersist()
     z.unpersist()
     return RbfSvmModel(w=w, b=b, svc=svc, platt_a=platt["a"], platt_b=platt["b"], gamma=gamma)
