@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from punctual.operators.logistic import LogisticModel, fit_logistic
+
 SEED = 42
 
 # Hyper-parameters of the three presets, per model.
@@ -73,6 +75,8 @@ PRESETS: dict[str, dict[str, dict]] = {
 }
 
 # Models whose features are standardized (train mean, population std) before fitting.
+# The logistic regression is fitted by Newton's method (operators.logistic); the
+# Spark ML estimator below stays available for comparison.
 STANDARDIZED = {"logistic_regression"}
 
 
@@ -196,6 +200,10 @@ class FittedModel:
 
     def score(self, df: DataFrame, keep: list[str] = ("id", "label")) -> DataFrame:
         """(keep..., score, prediction) for rows with a ``features`` array."""
+        if isinstance(self.model, LogisticModel):
+            scaled = scale_features(df, self.means, self.stds) if self.means is not None else df
+            p = self.model.probability()
+            return scaled.select(*keep, p.alias("score"), (p > F.lit(0.5)).cast("int").alias("prediction"))
         out = self.model.transform(self.prepare(df))
         if self.name == "linear_svm":
             score = vector_to_array(F.col("rawPrediction"))[1]
@@ -213,10 +221,13 @@ def fit_spark_model(name: str, params: dict, train: DataFrame, n_train: int | No
     n_train = n_train if n_train is not None else count_rows(train)
     scale = (name in STANDARDIZED) if scale is None else scale
     means = stds = None
-    width = len(train.select("features").first()["features"]) if scale else 19
+    width = len(train.select("features").first()["features"])
     if scale:
         means, stds = feature_stats(train, width)
         train = scale_features(train, means, stds)
+    if name == "logistic_regression":
+        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 100))
+        return FittedModel(name=name, model=model, means=means, stds=stds)
     est = estimator(name, params, n_train)
     model = est.fit(vectors(train))
     return FittedModel(name=name, model=model, means=means, stds=stds)
@@ -224,7 +235,7 @@ def fit_spark_model(name: str, params: dict, train: DataFrame, n_train: int | No
 
 def coefficient_table(fitted: FittedModel, feature_names: list[str]) -> pd.DataFrame:
     """Linear coefficients in feature order plus '(intercept)' (a small driver-side table)."""
-    coef = list(fitted.model.coefficients.toArray())
+    coef = [float(v) for v in np.asarray(_as_array(fitted.model.coefficients))]
     rows = list(zip(feature_names, coef)) + [("(intercept)", float(fitted.model.intercept))]
     return pd.DataFrame(rows, columns=["feature", "coefficient"])
 
@@ -235,10 +246,14 @@ def importance_rows(fitted: FittedModel, feature_names: list[str]) -> list[tuple
     if hasattr(m, "featureImportances"):
         return list(zip(feature_names, [float(v) for v in m.featureImportances.toArray()]))
     if hasattr(m, "coefficients"):
-        return list(zip(feature_names, [float(v) for v in m.coefficients.toArray()]))
+        return list(zip(feature_names, [float(v) for v in _as_array(m.coefficients)]))
     return []
 
 
+def _as_array(v) -> np.ndarray:
+    return np.asarray(v.toArray() if hasattr(v, "toArray") else v, dtype=float)
+
+
 def random_fourier_weights(width: int, gamma: float, dims: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
     """W ~ N(0, 2 gamma) and b ~ U[0, 2 pi): cos(W x + b) approximates exp(-gamma |x - x'|^2)."""
     rng = np.random.default_rng(seed)

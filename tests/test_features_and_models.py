@@ -87,8 +87,8 @@ def test_logistic_regression_matches_the_unique_optimum(spark):
     fitted = fit_spark_model("logistic_regression", PRESETS["A"]["logistic_regression"], train)
     xs = (x - x.mean(axis=0)) / x.std(axis=0)
     want = _standardized_optimum(xs, y, 0.5)
-    got = list(fitted.model.coefficients.toArray()) + [fitted.model.intercept]
-    assert np.allclose(got, want, atol=1e-5)
+    got = list(np.asarray(fitted.model.coefficients)) + [fitted.model.intercept]
+    assert np.allclose(got, want, atol=1e-9)
 
 
 def test_gaussian_naive_bayes_matches_closed_form(spark):
