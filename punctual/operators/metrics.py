@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,7 +156,8 @@ def roc_curve(scored: DataFrame, groups: list[str], drop_intermediate: bool = Tr
     those at the next lower score (zero second difference); the first and
     last points always stay.  (0, 0) with a null threshold is point 0.
     """
-    sc = score_counts(scored, groups).withColumn("_bucket", log_bucket("score", 4096))
+    # the per-score table is read by three branches below: keep it rather than recompute
+    sc = score_counts(scored, groups).withColumn("_bucket", log_bucket("score", 4096)).persist(StorageLevel.MEMORY_AND_DISK)
     # counts at the next lower distinct score: within the bucket by lead(), across buckets
     # from the top of the next lower non-empty bucket
     w_in = Window.partitionBy(*groups, "_bucket").orderBy(F.col("score").desc())
@@ -175,7 +177,7 @@ def roc_curve(scored: DataFrame, groups: list[str], drop_intermediate: bool = Tr
         (F.col("P") - F.col("before_pos")).alias("tp"),
         (F.col("N") - F.col("before_neg")).alias("fp"),
         F.lit(1).cast("long").alias("_one"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     numbered = running_totals(kept, groups, ["score"], ["_one"], log_bucket("score", 4096), prefix="_higher", descending=True)
     points = numbered.select(
         *groups,

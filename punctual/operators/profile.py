@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punctual.operators.quantiles import exact_quantiles, long_values
+from punctual.operators.quantiles import quantiles_from_counts, value_counts_by_group
 from punctual.operators.ranking import log_bucket, rank_within
 
 
@@ -138,16 +139,44 @@ def categorical_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """column, count, mean, std (sample), min, p25, p50, p75, max over non-null values."""
-    values = long_values(df, cols)
-    basic = values.groupBy("column").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+def column_value_counts(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
+    """(by..., column, value, n, start) from a single scan of ``df``.
+
+    Every per-column statistic below (counts, moments, extremes, quantiles,
+    histograms, box plots, densities) is computed from this table of
+    distinct values, so the source is read once however many statistics are
+    asked for.  It is kept (memory, spilling to disk) because several
+    statistics read it; a lost block is recomputed from its lineage.
+    """
+    by = by or []
+    stacked = df.select(
+        *[F.col(b) for b in by],
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("_kv"),
+    ).select(*by, "_kv.column", "_kv.value")
+    stacked = stacked.where(F.col("value").isNotNull() & ~F.isnan(F.col("value")))
+    return value_counts_by_group(stacked, [*by, "column"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def weighted_moments(counted: DataFrame, groups: list[str]) -> DataFrame:
+    """groups..., count, mean, std (sample; null below 2 values), min, max from distinct-value counts."""
+    first = counted.groupBy(*groups).agg(
+        F.sum("n").alias("count"),
+        (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quarts = exact_quantiles(values, ["column"], [0.25, 0.5, 0.75], names=["p25", "p50", "p75"])
+    spread = counted.join(first.select(*groups, F.col("mean").alias("_m")), on=groups).groupBy(*groups).agg(
+        F.sum(F.col("n") * (F.col("value") - F.col("_m")) * (F.col("value") - F.col("_m"))).alias("_ss")
+    )
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - F.lit(1)).cast("double")))
+    return first.join(spread, on=groups).select(*groups, F.col("count").cast("long").alias("count"), "mean", std.alias("std"), "min", "max")
+
+
+def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """column, count, mean, std (sample), min, p25, p50, p75, max over non-null values (one scan)."""
+    counted = column_value_counts(df, cols)
+    basic = weighted_moments(counted, ["column"]).drop("count")
+    quarts = quantiles_from_counts(counted, ["column"], [0.25, 0.5, 0.75], names=["p25", "p50", "p75"])
     names = _names_frame(df.sparkSession, cols)
     joined = names.join(quarts, on="column", how="left").join(basic, on="column", how="left")
     return joined.select(
@@ -250,51 +279,54 @@ def bin_edges(lo: float, hi: float, bins: int) -> list[tuple[float, float]]:
     return [(lo + i * width, lo + (i + 1) * width) for i in range(bins)]
 
 
-def _column_ranges(values: DataFrame) -> dict[str, tuple[int, float, float]]:
-    rows = values.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
+def _ranges_from_counts(counted: DataFrame) -> dict[str, tuple[int, float, float]]:
+    rows = counted.groupBy("column").agg(F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
     return {r["column"]: (int(r["n"]), float(r["lo"]), float(r["hi"])) for r in rows}
 
 
-def histogram(df: DataFrame, cols: list[str], bins_for: dict[str, int] | int) -> DataFrame:
-    """column, bin, lower, upper, count over non-null values; empty bins included.
+def histogram_from_counts(counted: DataFrame, cols: list[str], bins_for: dict[str, int] | int) -> DataFrame:
+    """column, bin, lower, upper, count from distinct-value counts; empty bins included.
 
     A constant column gets one bin [v - 0.5, v + 0.5]."""
-    spark = df.sparkSession
-    values = long_values(df, cols)
-    ranges = _column_ranges(values)
+    spark = counted.sparkSession
+    ranges = _ranges_from_counts(counted)
     bin_expr = None
     plan = []
     for c in cols:
         if c not in ranges:
             continue
-        n, lo, hi = ranges[c]
+        _, lo, hi = ranges[c]
         nb = bins_for if isinstance(bins_for, int) else bins_for[c]
         if hi <= lo:
             nb, edges = 1, [(lo - 0.5, lo + 0.5)]
         else:
             edges = bin_edges(lo, hi, nb)
         expr = equal_width_bin(F.col("value"), lo, hi, nb)
-        bin_expr = (F.when(F.col("column") == c, expr)) if bin_expr is None else bin_expr.when(F.col("column") == c, expr)
+        bin_expr = F.when(F.col("column") == c, expr) if bin_expr is None else bin_expr.when(F.col("column") == c, expr)
         plan += [(c, i, e[0], e[1]) for i, e in enumerate(edges)]
     schema = "column string, bin int, lower double, upper double"
+    # one row per column and bin: bounded by the bin counts, never by the rows
     frame = spark.createDataFrame(plan, schema) if plan else spark.createDataFrame([], schema)
     if bin_expr is None:
         return frame.withColumn("count", F.lit(0).cast("long"))
-    counted = values.withColumn("bin", bin_expr.cast("int")).groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count"))
-    return frame.join(counted, on=["column", "bin"], how="left").select(
+    binned = counted.withColumn("bin", bin_expr.cast("int")).groupBy("column", "bin").agg(F.sum("n").alias("count"))
+    return frame.join(binned, on=["column", "bin"], how="left").select(
         "column", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
     )
 
 
-def auto_bin_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
+def histogram(df: DataFrame, cols: list[str], bins_for: dict[str, int] | int) -> DataFrame:
+    """column, bin, lower, upper, count over non-null values; empty bins included."""
+    return histogram_from_counts(column_value_counts(df, cols), cols, bins_for)
+
+
+def auto_bin_counts_from_counts(counted: DataFrame, cols: list[str]) -> dict[str, int]:
     """numpy's 'auto' bin count per column: width = min(Sturges, max(FD, sqrt rule / 2)),
     at least 1 for integer data; bins = ceil(range / width), at least 1."""
-    values = long_values(df, cols)
-    q = exact_quantiles(values, ["column"], [0.25, 0.75], names=["q1", "q3"]).collect()
+    q = quantiles_from_counts(counted, ["column"], [0.25, 0.75], names=["q1", "q3"]).collect()
     quart = {r["column"]: (r["q1"], r["q3"]) for r in q}
-    ranges = _column_ranges(values)
     out = {}
-    for c, (n, lo, hi) in ranges.items():
+    for c, (n, lo, hi) in _ranges_from_counts(counted).items():
         rng = hi - lo
         if rng <= 0:
             out[c] = 1
@@ -303,15 +335,19 @@ def auto_bin_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
         sturges = rng / (math.log2(n) + 1.0)
         fd = 2.0 * (q3 - q1) / (n ** (1.0 / 3.0))
         sqrt_rule = rng / math.sqrt(n)
-        width = min(sturges, max(fd, sqrt_rule / 2.0))
-        width = max(width, 1.0)
+        width = max(min(sturges, max(fd, sqrt_rule / 2.0)), 1.0)
         out[c] = max(1, int(math.ceil(rng / width)))
     return out
 
 
-def box_fences(df: DataFrame, cols: list[str], whis: float = 1.5) -> DataFrame:
-    """column, q1, median, q3, low, high fences."""
-    q = exact_quantiles(long_values(df, cols), ["column"], [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+def auto_bin_histogram(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Histograms with numpy's automatic bin count, from one scan of ``df``."""
+    counted = column_value_counts(df, cols)
+    return histogram_from_counts(counted, cols, auto_bin_counts_from_counts(counted, cols))
+
+
+def _fences_from_counts(counted: DataFrame, whis: float) -> DataFrame:
+    q = quantiles_from_counts(counted, ["column"], [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "column", "q1", "median", "q3",
@@ -320,14 +356,21 @@ def box_fences(df: DataFrame, cols: list[str], whis: float = 1.5) -> DataFrame:
     )
 
 
+def box_fences(df: DataFrame, cols: list[str], whis: float = 1.5) -> DataFrame:
+    """column, q1, median, q3, low, high fences."""
+    return _fences_from_counts(column_value_counts(df, cols), whis)
+
+
 def box_stats(df: DataFrame, cols: list[str], whis: float = 1.5) -> DataFrame:
-    """column, q1, median, q3, lower_whisker, upper_whisker, outliers."""
-    fences = box_fences(df, cols, whis)
-    values = long_values(df, cols).join(F.broadcast(fences.select("column", "low", "high")), on="column")
+    """column, q1, median, q3, lower_whisker, upper_whisker, outliers (one scan of ``df``)."""
+    counted = column_value_counts(df, cols)
+    fences = _fences_from_counts(counted, whis)
+    # one row per column: bounded, safe to broadcast
+    values = counted.join(F.broadcast(fences.select("column", "low", "high")), on="column")
     extremes = values.groupBy("column").agg(
         F.min(F.when(F.col("value") >= F.col("low"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("high"), F.col("value"))).alias("upper_whisker"),
-        F.count_if((F.col("value") < F.col("low")) | (F.col("value") > F.col("high"))).cast("long").alias("outliers"),
+        F.sum(F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")), F.col("n")).otherwise(0)).cast("long").alias("outliers"),
     )
     return fences.join(extremes, on="column").select("column", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
@@ -347,7 +390,8 @@ def outlier_rows(df: DataFrame, cols: list[str], key: str = "id", whis: float =
 def pair_density(df: DataFrame, cols: list[str], by: str, bins: int = 20) -> DataFrame:
     """a, b, label, bin_a, bin_b, n: 2-D counts on an equal-width grid per class, non-empty cells."""
     labelled = df.where(F.col(by).isNotNull())
-    ranges = _column_ranges(long_values(labelled, cols))
+    agg = labelled.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols], *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols]).collect()[0]
+    ranges = {c: (0, agg[f"lo_{c}"], agg[f"hi_{c}"]) for c in cols if agg[f"lo_{c}"] is not None}
     binned = {}
     for c in cols:
         if c in ranges:
@@ -374,16 +418,13 @@ def class_density(df: DataFrame, cols: list[str], by: str, grid: int = 200) -> D
     """column, label, point, x, density: Gaussian kernel density per class, weighted by class share.
 
     Bandwidth per class is Scott's rule, h = s * n^(-1/5).  Values are first
-    counted per distinct value, so each kernel term is evaluated once per
-    distinct value and grid point, never per row.
+    counted per distinct value (one scan), so each kernel term is evaluated
+    once per distinct value and grid point, never per row.
     """
-    labelled = df.where(F.col(by).isNotNull())
-    stacked = labelled.select(
-        F.col(by).cast("int").alias("label"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("_kv"),
-    ).select("label", "_kv.column", "_kv.value").where(F.col("value").isNotNull() & ~F.isnan("value"))
-    per_class = stacked.groupBy("column", "label").agg(F.count(F.lit(1)).alias("n_c"), F.stddev_samp("value").alias("s_c"))
-    per_column = stacked.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    labelled = df.where(F.col(by).isNotNull()).withColumn("label", F.col(by).cast("int"))
+    counted = column_value_counts(labelled, cols, by=["label"])
+    per_class = weighted_moments(counted, ["column", "label"]).select("column", "label", F.col("count").alias("n_c"), F.col("std").alias("s_c"))
+    per_column = counted.groupBy("column").agg(F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
     stats = per_class.join(per_column, on="column").withColumn(
         "h", F.col("s_c") * F.pow(F.col("n_c").cast("double"), F.lit(-0.2))
     )
@@ -391,9 +432,10 @@ def class_density(df: DataFrame, cols: list[str], by: str, grid: int = 200) -> D
         "column", "label", "n_c", "n", "h", "lo", "hi",
         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"),
     ).withColumn("x", F.col("lo") + F.col("point").cast("double") * (F.col("hi") - F.col("lo")) / F.lit(float(grid - 1)))
-    distinct = stacked.groupBy("column", "label", "value").agg(F.count(F.lit(1)).alias("k"))
     # the grid is bounded by columns x classes x grid points, so it is broadcast
-    terms = distinct.join(F.broadcast(grid_points.select("column", "label", "point", "x", "h")), on=["column", "label"])
+    terms = counted.select("column", "label", "value", F.col("n").alias("k")).join(
+        F.broadcast(grid_points.select("column", "label", "point", "x", "h")), on=["column", "label"]
+    )
     z = (F.col("x") - F.col("value")) / F.col("h")
     phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2.0 * math.pi))
     sums = terms.where(F.col("h") > 0).groupBy("column", "label", "point").agg(F.sum(F.col("k") * phi).alias("_s"))

@@ -35,20 +35,15 @@ def value_counts_by_group(values: DataFrame, group_cols: list[str], value: str =
     )
 
 
-def exact_quantiles(
-    values: DataFrame,
+def quantiles_from_counts(
+    counted: DataFrame,
     group_cols: list[str],
     probs: list[float],
     value: str = "value",
     names: list[str] | None = None,
 ) -> DataFrame:
-    """One row per group: ``count`` and one interpolated quantile per probability.
-
-    ``values`` holds non-null numbers in ``value``; groups with no values do
-    not appear (callers outer-join them where they must).
-    """
+    """Quantiles from a (group..., value, n, start) table made by :func:`value_counts_by_group`."""
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    counted = value_counts_by_group(values, group_cols, value)
     totals = counted.groupBy(*group_cols).agg(F.sum("n").alias("count"))
     with_total = counted.join(totals, on=group_cols)
     picks = []
@@ -64,14 +59,28 @@ def exact_quantiles(
             F.first(pos - lo).alias(f"_fr_{name}"),
         ]
     agg = with_total.groupBy(*group_cols).agg(F.first("count").alias("count"), *picks)
-    out = [*group_cols, "count"]
-    cols = [F.col(c) for c in out]
+    cols = [F.col(c) for c in [*group_cols, "count"]]
     for name in names:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         cols.append((lo + fr * (hi - lo)).alias(name))
     return agg.select(*cols)
 
 
+def exact_quantiles(
+    values: DataFrame,
+    group_cols: list[str],
+    probs: list[float],
+    value: str = "value",
+    names: list[str] | None = None,
+) -> DataFrame:
+    """One row per group: ``count`` and one interpolated quantile per probability.
+
+    ``values`` holds non-null numbers in ``value``; groups with no values do
+    not appear (callers outer-join them where they must).
+    """
+    return quantiles_from_counts(value_counts_by_group(values, group_cols, value), group_cols, probs, value, names)
+
+
 def median_of(values: DataFrame, value: str = "value") -> float | None:
     """The exact median of one numeric column (null when empty) as a driver scalar."""
     row = exact_quantiles(values.select(F.lit(1).alias("_g"), value), ["_g"], [0.5], value, ["median"]).collect()

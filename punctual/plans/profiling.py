@@ -86,7 +86,7 @@ def numeric_correlations(spark: SparkSession, base: str) -> DataFrame:
 def auto_bin_histograms(spark: SparkSession, base: str) -> DataFrame:
     """Histograms of the integer inputs with numpy's automatic bin count."""
     df = shipments(spark, base)
-    return profile.histogram(df, NUMERIC_INPUTS, profile.auto_bin_counts(df, NUMERIC_INPUTS))
+    return profile.auto_bin_histogram(df, NUMERIC_INPUTS)
 
 
 def box_plot_stats(spark: SparkSession, base: str) -> DataFrame:
