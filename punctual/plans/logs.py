@@ -220,6 +220,58 @@ def platt_calibration(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+
+SERVING_THRESHOLDS = [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9]
+
+
+def threshold_tradeoff(spark: SparkSession, base: str, thresholds: list[float] = SERVING_THRESHOLDS) -> DataFrame:
+    """Per version, precision and recall of 'on time' and the share decided on time at each
+    serving threshold, from logged test probabilities: the evidence for choosing 0.7.
+
+    Each logged row is expanded once per threshold (a fixed, short list) and the
+    counts are aggregated per version and threshold."""
+    tests = logged_predictions(spark, base).where(
+        (F.col("evaluation") == "test") & F.col("score").isNotNull() & ~F.isnan("score")
+    )
+    probabilistic = versions(spark, base).where(F.col("model") != "linear_svm").select("version_id")
+    rows = tests.join(probabilistic, on="version_id", how="left_semi").select(
+        "version_id", "label", "score", F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("threshold")
+    )
+    on_time = F.col("score") >= F.col("threshold")
+    counts = rows.groupBy("version_id", "threshold").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(on_time).cast("long").alias("decided_on_time"),
+        F.count_if(on_time & (F.col("label") == 1)).cast("long").alias("tp"),
+        F.count_if(F.col("label") == 1).cast("long").alias("positives"),
+    )
+    return counts.select(
+        "version_id",
+        "threshold",
+        "rows",
+        "decided_on_time",
+        (F.col("decided_on_time") / F.col("rows")).alias("on_time_share"),
+        F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("decided_on_time").cast("double")), F.lit(0.0)).alias("precision"),
+        F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("positives").cast("double")), F.lit(0.0)).alias("recall"),
+    )
+
+
+def calibration_by_decile(spark: SparkSession, base: str) -> DataFrame:
+    """Per version, logged test probabilities cut into ten equal-width bins: rows, mean
+    predicted probability and observed on-time share, to check calibration before
+    thresholding.  A probability of 1 falls in the last bin."""
+    tests = logged_predictions(spark, base).where(
+        (F.col("evaluation") == "test") & F.col("score").isNotNull() & ~F.isnan("score")
+    )
+    probabilistic = versions(spark, base).where(F.col("model") != "linear_svm").select("version_id")
+    rows = tests.join(probabilistic, on="version_id", how="left_semi")
+    decile = F.greatest(F.lit(0), F.least(F.lit(9), F.floor(F.col("score") * 10))).cast("int")
+    return rows.groupBy("version_id", decile.alias("decile")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.avg("score").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("on_time_share"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _LOG_SQL = "(SELECT DISTINCT * FROM prediction_log)"
@@ -362,3 +414,22 @@ f AS (SELECT feature, sum(w) / (SELECT count(DISTINCT version_id) FROM n) AS mea
 SELECT CAST(row_number() OVER (ORDER BY mean_importance DESC, feature) AS INTEGER) AS rank, feature, mean_importance, versions
 FROM f QUALIFY rank <= 10
 """
+
+THRESHOLD_TRADEOFF_SQL = f"""
+WITH t AS (SELECT version_id, label, score FROM {_LOG_SQL} JOIN model_versions USING (version_id)
+           WHERE evaluation = 'test' AND model <> 'linear_svm' AND score IS NOT NULL AND NOT isnan(score)),
+x AS (SELECT version_id, label, score, unnest([{", ".join(f"{t}::DOUBLE" for t in SERVING_THRESHOLDS)}]) AS threshold FROM t)
+SELECT version_id, threshold, count(*) AS rows, count(*) FILTER (WHERE score >= threshold) AS decided_on_time,
+       count(*) FILTER (WHERE score >= threshold) / count(*) AS on_time_share,
+       coalesce(count(*) FILTER (WHERE score >= threshold AND label = 1) / nullif(count(*) FILTER (WHERE score >= threshold), 0), 0) AS precision,
+       coalesce(count(*) FILTER (WHERE score >= threshold AND label = 1) / nullif(count(*) FILTER (WHERE label = 1), 0), 0) AS recall
+FROM x GROUP BY version_id, threshold
+"""
+
+CALIBRATION_BY_DECILE_SQL = f"""
+SELECT version_id, CAST(greatest(0, least(9, floor(score * 10))) AS INTEGER) AS decile, count(*) AS rows,
+       avg(score) AS mean_probability, avg(label::DOUBLE) AS on_time_share
+FROM {_LOG_SQL} JOIN model_versions USING (version_id)
+WHERE evaluation = 'test' AND model <> 'linear_svm' AND score IS NOT NULL AND NOT isnan(score)
+GROUP BY ALL
+"""
