@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -256,8 +256,3 @@ def knn_classify(train: DataFrame, rows: DataFrame, k: int, weights: str = "unif
     queries = rows.select(F.col("id").alias("qid"), "features")
     nb = knn_search(queries, refs, k, exact=exact, **kw)
     return knn_vote(nb, weights).withColumnRenamed("qid", "id")
-
-
-def vector_features(df: DataFrame, col: str = "features") -> DataFrame:
-    """Spark ML vectors back to array<double>."""
-    return df.withColumn(col, vector_to_array(F.col(col)))

@@ -86,7 +86,6 @@ def prepare_features(df: DataFrame, state: FeatureState, keep: list[str]) -> Dat
 
 def quarantine_reasons(domains: list[FieldDomain]) -> Column:
     """Reasons a deduplicated shipments row cannot enter training, in field order."""
-    by = domains_by_field(domains)
     parts = [
         F.when(F.col(LABEL).isNull(), F.lit(f"{LABEL}:missing")).when(
             ~F.col(LABEL).isin(0, 1), F.lit(f"{LABEL}:unknown")
@@ -98,7 +97,6 @@ def quarantine_reasons(domains: list[FieldDomain]) -> Column:
         else:
             parts.append(F.when(F.col(d.field).isNull(), F.lit(f"{d.field}:missing")))
     parts.append(F.when(F.col("_variants") > 1, F.lit("id:conflicting_rows")))
-    del by
     return F.array_compact(F.array(*parts))
 
 
