@@ -16,14 +16,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+class SharedFolderMissing(RuntimeError):
+    """A cluster run needs ``spark.checkpoint.dir`` to name shared storage."""
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, or a fresh local one when unset."""
+    """The cluster's shared checkpoint folder; a fresh local one only for local runs."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise SharedFolderMissing("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="punctual-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
@@ -46,3 +52,35 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a manifest or fitted parameters); never overwrites."""
+    fs, hpath = _filesystem(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _filesystem(spark, path)
+    stream = fs.open(hpath)
+    jvm = spark.sparkContext._jvm
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
