@@ -112,15 +112,20 @@ def fit_model(name: str, params: dict, train: DataFrame, n_train: int | None = N
     return mdl.fit_spark_model(name, params, train, n_train, scale)
 
 
-def fit_suite(train: DataFrame, preset: str, models: list[str] | None = None, parallelism: int = 4, scale: bool | None = None) -> dict:
-    """Fit the preset's models on one persisted training table, several at a time."""
+# Rough relative cost of one fit, used to start the longest fits first.
+FIT_COST = {"gbt_sampled": 9, "gbt_leaf_budget": 8, "gbt_fixed_depth": 9, "random_forest": 6, "rbf_svm": 6, "knn": 3, "linear_svm": 3}
+
+
+def fit_suite(train: DataFrame, preset: str, models: list[str] | None = None, parallelism: int = 8, scale: bool | None = None) -> dict:
+    """Fit the preset's models on one persisted training table, several at a time, longest first."""
     specs = mdl.PRESETS[preset]
     names = models or list(specs)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n = train.count()
+    order = sorted(names, key=lambda name: -FIT_COST.get(name, 1))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {name: pool.submit(fit_model, name, specs[name], train, n, scale) for name in names}
-        return {name: fut.result() for name, fut in futures.items()}
+        futures = {name: pool.submit(fit_model, name, specs[name], train, n, scale) for name in order}
+        return {name: futures[name].result() for name in names}
 
 
 def score_suite(fitted: dict, rows: DataFrame, keep: tuple[str, ...] = ("id", "label")) -> DataFrame:
@@ -144,31 +149,48 @@ def cross_validate(
     scale: bool = False,
     rebalance=None,
     models: list[str] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     seed: int = 42,
 ) -> DataFrame:
     """(model, fold, accuracy): each fold's model trains on the other folds.
 
-    ``scale`` standardizes inside each training fold; ``rebalance`` (a function
-    of a training-fold table) balances classes inside that fold only, so no
-    synthetic row ever crosses into its held-out fold."""
+    ``scale`` standardizes inside each training fold (statistics of the fold's
+    training rows only, applied to its held-out rows); ``rebalance`` (a
+    function of a training-fold table) balances classes inside that fold only,
+    so no synthetic row ever crosses into its held-out fold.  Each fold's
+    tables are prepared once and shared by every model; fits run from a thread
+    pool, longest first."""
     folded = stratified_folds(train, k, shuffle=shuffle, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     specs = mdl.PRESETS[preset]
     names = models or list(specs)
 
-    def one(name: str, fold: int):
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         fit_rows = folded.where(F.col("fold") != fold).drop("fold")
         held = folded.where(F.col("fold") == fold).drop("fold")
+        if scale:
+            width = len(fit_rows.select("features").first()["features"])
+            means, stds = mdl.feature_stats(fit_rows, width)
+            fit_rows = mdl.scale_features(fit_rows, means, stds)
+            held = mdl.scale_features(held, means, stds)
         if rebalance is not None:
             fit_rows = rebalance(fit_rows)
-        fitted = fit_model(name, specs[name], fit_rows, None, scale if name not in ("knn", "rbf_svm") else None)
+        return fit_rows.persist(StorageLevel.MEMORY_AND_DISK), held.persist(StorageLevel.MEMORY_AND_DISK)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
+        tables = list(pool.map(prepare, range(k)))
+
+    def one(name: str, fold: int):
+        fit_rows, held = tables[fold]
+        fitted = fit_model(name, specs[name], fit_rows, None, scale=False)
         scored = fitted.score(held)
         row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).collect()[0]
         return name, fold, float(row["accuracy"]) if row["accuracy"] is not None else None
 
-    jobs = [(name, f) for name in names for f in range(k)]
+    jobs = sorted(((name, f) for name in names for f in range(k)), key=lambda j: -FIT_COST.get(j[0], 1))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda a: one(*a), jobs))
+    for fit_rows, held in tables:
+        fit_rows.unpersist()
+        held.unpersist()
     folded.unpersist()
     return train.sparkSession.createDataFrame(results, "model string, fold int, accuracy double")
-
