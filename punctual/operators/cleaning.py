@@ -72,3 +72,46 @@ def standardize(df: DataFrame, cols: list[str], stats: dict[str, tuple[float, fl
     return df.withColumns(
         {f"{c}{suffix}": (F.col(c).cast("double") - F.lit(stats[c][0])) / F.lit(stats[c][1]) for c in cols}
     )
+
+
+def select_columns(df: DataFrame, names: list[str] | None = None, contains: str | None = None, dtype: str | None = None) -> DataFrame:
+    """Project by a list of names, a name substring, or a Spark type name (such as 'int')."""
+    if names is not None:
+        return df.select(*names)
+    keep = [
+        f.name
+        for f in df.schema.fields
+        if (contains is None or contains in f.name) and (dtype is None or f.dataType.simpleString() == dtype)
+    ]
+    return df.select(*keep)
+
+
+def cast_to_int(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Booleans become 0/1 and doubles truncate toward zero; a missing value stops the job."""
+    return df.withColumns(
+        {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"missing value in {c}"))).otherwise(F.col(c).cast("long"))
+            for c in cols
+        }
+    )
+
+
+def nonfinite_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """NaN and positive or negative infinity become null (Spark keeps NaN apart from null)."""
+    def clean(c: str):
+        x = F.col(c).cast("double")
+        return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(x)
+
+    return df.withColumns({c: clean(c) for c in cols})
+
+
+def fill_constant(df: DataFrame, cols: list[str], value: float = 0.0) -> DataFrame:
+    """Missing and non-finite values become ``value``."""
+    cleaned = nonfinite_to_null(df, cols)
+    return cleaned.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
+
+
+def align_columns(df: DataFrame, expected: list[str], fill: float = 0) -> DataFrame:
+    """Exactly the expected columns in order: missing ones added as ``fill``, extra ones dropped."""
+    present = set(df.columns)
+    return df.select(*[F.col(c) if c in present else F.lit(fill).alias(c) for c in expected])
