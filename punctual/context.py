@@ -44,14 +44,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back, cutting the lineage.
 
     A lost executor then recomputes from the written files instead of
-    replaying the whole plan that produced them.
+    replaying the whole plan that produced them.  With ``partition_by`` a
+    later filter on those columns reads only the matching folders.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def _filesystem(spark: SparkSession, path: str):

@@ -64,7 +64,8 @@ def _build(spark: SparkSession, base: str, seed: int) -> PreparedTraining:
     domains = load_domains(spark, base)
     build = build_training_table(shipments(spark, base), domains, seed=seed)
     folder = run_folder(spark, "training")
-    table = materialize(build.table, f"{folder}/table")
+    # partitioned by split: a job reading train or test rows opens only that folder
+    table = materialize(build.table, f"{folder}/table", partition_by=["split"])
     return PreparedTraining(
         table=table,
         vectors=with_feature_vector(table),
