@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+# Hash-ordered ranks: 65,536 buckets keep each (group, bucket) window small even when
+# one class holds most of a very large table; the bucket table itself stays tiny.
+DEFAULT_BUCKETS = 1 << 16
 
 
 def uniform_bucket(u: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -22,8 +24,11 @@ def uniform_bucket(u: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.least(F.floor(c * F.lit(buckets)), F.lit(buckets - 1)).cast("long")
 
 
-def log_bucket(x: Column | str, resolution: int = 256) -> Column:
-    """Bucket monotone in any finite number: sign(x) * log1p(|x|), finely cut."""
+def log_bucket(x: Column | str, resolution: int = 4096) -> Column:
+    """Bucket monotone in any finite number: sign(x) * log1p(|x|), finely cut.
+
+    Only populated buckets exist, so the bucket table never outgrows the
+    distinct values; a fine cut keeps values packed in a narrow range apart."""
     c = (F.col(x) if isinstance(x, str) else x).cast("double")
     return F.floor(F.signum(c) * F.log1p(F.abs(c)) * F.lit(resolution)).cast("long")
 
