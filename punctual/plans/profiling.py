@@ -3,8 +3,7 @@
 All of them read ``shipments`` as stored (repeated rows included unless a
 job says otherwise) and return small tables that describe it: schema, null
 counts, distributions, correlations, histograms, box plots, densities and
-rule violations.  Charts of the original notebook become the tables behind
-them.
+rule violations.  Each is the table a chart would be drawn from.
 """
 
 from __future__ import annotations
