@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from punctual.functions.decisions import confidence_band, decision
 from punctual.functions.rules import reasons_array
+from punctual.operators.training_table import prepare_request_features
 from punctual.sources.bundle import Bundle
 from punctual.sources.tables import REQUEST_COLUMNS, REQUESTS_SCHEMA, FieldDomain
 
@@ -77,8 +78,6 @@ def score_request_stream(
     probability from its model; decisions and bands follow from it.  Rejected
     requests land in the quarantine with every reason.
     """
-    from punctual.plans.requests import prepare_request_features
-
     checked = _checked_stream(spark, source, domains, files_per_trigger)
     rejected = checked.where(~F.col("valid")).select("request_id", "shipment_id", "reasons")
     valid = checked.where(F.col("valid")).drop("reasons", "valid")
