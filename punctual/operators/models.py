@@ -1,12 +1,13 @@
-"""The classifier suite on Spark ML.
+"""The classifier suite on Spark.
 
 Every model takes (id, features array<double>, label) training rows and
 scores other rows into (id, label, score, prediction): ``score`` is the
 class-1 probability (a signed margin for the linear SVM) and ``prediction``
-the model's own default class.  Fits are distributed Spark ML jobs over the
-given rows; only coefficients and small statistics reach the driver.
+the model's own default class.  Fits are distributed jobs over the given
+rows (Spark ML estimators, and Newton's method for the logistic
+regression); only coefficients and small statistics reach the driver.
 
-Three parameter presets mirror the workflow's three model dictionaries.
+Three parameter presets (A, B, C) hold each model's hyper-parameters.
 The three boosted-tree entries are configurations of Spark's one gradient
 booster: Spark samples features per split rather than per tree, has no
 leaf-count cap (a depth of 4 keeps every tree within 16 <= 20 leaves), and no
