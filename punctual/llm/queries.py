@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import language, line_dedup, packing, secret_scan, simhash
+from punctual.llm import forest, grid_dedup, language, licences, line_dedup, packing, pieces, secret_scan, simhash, warc
 from punctual.llm.common import table
 
 
@@ -44,3 +46,36 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return forest.neighbours(rows, rows.where("vec_id % 20 = 0"))
+
+
+def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as vocabulary pieces, and whether decoding gives its text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, folder, "documents")
+    coded = docs.select("doc_id", "text", pieces.encode(docs, "text", model).alias("ids"))
+    return coded.select(
+        "doc_id", F.size("ids").alias("n_pieces"), pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip"), "ids"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates each vector has, and which one stands for its group."""
+    found = grid_dedup.near_duplicates(table(spark, folder, "embeddings"))
+    return found.select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives, and what the archives hold when read back."""
+    found = warc.archive(table(spark, folder, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are a known licence, and which hold the notice of one."""
+    return licences.scan(table(spark, folder, "documents"))
