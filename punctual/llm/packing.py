@@ -16,8 +16,12 @@ is that of best-fit decreasing.
 from __future__ import annotations
 
 import os
-from collections import Counter, defaultdict
+from array import array
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from sys import byteorder
 
 import numpy as np
 import pandas as pd
@@ -29,37 +33,47 @@ from tokenizers import Tokenizer
 from punctual.llm.common import keep
 from punctual.operators.ranking import rank_within
 
-CACHED = 300_000
+CACHED = 400_000
 WORD = 40
 
 
 class CachedEncoder:
     """A tokenizer that drops white space, with the ids of short words kept.
 
-    Pieces never span white space then, so a text's ids are those of its parts between spaces and line ends."""
+    Pieces never span white space then, so a text's ids are those of its parts between spaces and line ends.
+    The first words that come are kept, which are mostly the frequent ones."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {"": b""}
         self.words: dict[str, bytes] = {}
+        # Whether plain words become lower case, and a comma or full stop after them stands apart.
+        self.plain = self._pieces("Ab.") == ["ab", "."] and self._pieces("zY,") == ["zy", ","]
 
-    def _part(self, part: str) -> bytes:
+    def _pieces(self, part: str) -> list[str]:
         clean = self.tokenizer.normalizer.normalize_str(part)
-        ids = b"".join([self.words.get(w) or self._word(w) for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)])
-        if len(part) <= WORD:
-            if len(self.parts) > CACHED:
-                self.parts = {"": b""}
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)]
+
+    def _part(self, part: str) -> bytes:
+        body = part[:-1] if part[-1] in ".," else part
+        if self.plain and body.isascii() and body.isalpha():
+            words = [body.lower()] if body is part else [body.lower(), part[-1]]
+        else:
+            words = self._pieces(part)
+        known = self.words
+        ids = b"".join([known[w] if w in known else self._word(w) for w in words])
+        if len(part) <= WORD and len(self.parts) < CACHED:
             self.parts[part] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
-        ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-        if len(word) <= WORD:
-            if len(self.words) > CACHED:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)])
+        if byteorder == "big":
+            ids.byteswap()
+        if len(word) <= WORD and len(self.words) < CACHED:
+            self.words[word] = ids.tobytes()
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
@@ -67,6 +81,12 @@ class CachedEncoder:
         return b"".join([known[p] if p in known else self._part(p) for p in text.replace("\n", " ").split(" ")])
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> CachedEncoder:
+    """One for each Python worker, which runs many tasks."""
+    return CachedEncoder(path)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, longest: int = 4096, end: int = 1) -> DataFrame:
     """(doc_id, piece, start, length, ids): every document's ids and the id ``end``, in pieces of at most ``longest``.
 
@@ -78,9 +98,8 @@ def tokenize(docs: DataFrame, tokenizer: str, longest: int = 4096, end: int = 1)
 
     @F.pandas_udf(out)
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = CachedEncoder(tokenizer)
         for batch in texts:
-            whole = [encoder.encode(t or "") + closing for t in batch]
+            whole = [encoder(tokenizer).encode(t or "") + closing for t in batch]
             yield pd.Series([[ids[k : k + step] for k in range(0, len(ids), step)] for ids in whole])
 
     cut = docs.select("doc_id", F.posexplode(pieces("text")).alias("piece", "ids"))
@@ -98,83 +117,112 @@ Pattern = tuple[int, ...]
 
 def best_fit(counts: dict[int, int], size: int) -> Counter[Pattern]:
     """Best-fit decreasing over a histogram: equal sequences are filled together."""
-    room: dict[int, Counter[Pattern]] = defaultdict(Counter)
+    room: list[Counter[Pattern]] = [Counter() for _ in range(size + 1)]
+    used = bytearray(size + 1)
+
+    def put(pattern: Pattern, free: int, length: int, each: int, many: int) -> None:
+        if many:
+            room[free - each * length][pattern + (length,) * each] += many
+            used[free - each * length] = 1
+
     for length in sorted(counts, reverse=True):
-        left = counts[length]
-        for free in range(length, size):
-            for pattern, many in list(room.get(free, {}).items()):
-                each = free // length
-                full, rest = divmod(min(left, many * each), each)
-                room[free][pattern] -= full + bool(rest)
-                room[free - each * length][pattern + (length,) * each] += full
-                if rest:
-                    room[free - rest * length][pattern + (length,) * rest] += 1
-                left -= full * each + rest
-                room[free] += Counter()
-                if not left:
-                    break
-            if not left:
-                break
-        each = size // length
-        full, rest = divmod(left, each)
-        room[size - each * length][(length,) * each] += full
-        if rest:
-            room[size - rest * length][(length,) * rest] += 1
-    return +sum(room.values(), Counter())
-
-
-def fillings(left: dict[int, int], room: int, most: int = 64) -> list[Pattern]:
-    """Undominated ways to fill ``room``, least waste first: none leaves space for a piece that is still left,
-    nor for a longer one in place of one that it holds."""
-    lengths = sorted((n for n, many in left.items() if many and n <= room), reverse=True)
+        left, free = counts[length], used.find(1, length)
+        while left:
+            fresh = free < 0
+            free = size if fresh else free
+            pattern, many = ((), left) if fresh else room[free].popitem()
+            each = free // length
+            full, rest = divmod(min(left, many * each), each)
+            put(pattern, free, length, each, full)
+            put(pattern, free, length, rest, bool(rest))
+            left -= full * each + rest
+            if not fresh:
+                if many > full + bool(rest):
+                    room[free][pattern] = many - full - bool(rest)
+                used[free] = bool(room[free])
+            free = used.find(1, length)
+    return sum(room, Counter())
+
+
+def least_sequences(counts: dict[int, int], size: int) -> int:
+    """No packing has fewer sequences: for some limit t, pieces over half a sequence need one each, and what the
+    pieces from t to a half exceed the space beside those that leave at least t needs more."""
+    n = np.zeros(size + 2, np.int64)
+    for length, many in counts.items():
+        n[length] = many
+    many, total = np.cumsum(n), np.cumsum(n * np.arange(size + 2))
+    half, t = size // 2, np.arange(1, size // 2 + 1)
+    beside = (many[size - t] - many[half]) * size - (total[size - t] - total[half])
+    more = -(-np.maximum(total[half] - total[t - 1] - beside, 0) // size)
+    return int(many[size] - many[half] + more.max())
+
+
+def fillings(left: dict[int, int], lengths: list[int], room: int, most: int = 16) -> list[Pattern]:
+    """Undominated ways to fill ``room`` with pieces that are left, least waste first: nothing else fits in, and no
+    longer piece fits in place of one that is there.  ``lengths`` are those left, ascending."""
     found: list[Pattern] = []
-    steps = 0
 
-    def grow(at: int, chosen: Pattern, free: int) -> None:
-        nonlocal steps
-        steps += 1
-        if len(found) >= most or steps > 50 * most:
+    def grow(below: int, chosen: Pattern, free: int) -> None:
+        top = min(bisect_right(lengths, free), below)
+        if not top:
+            longer = (lengths[bisect_right(lengths, m) : bisect_right(lengths, m + free)] for m in set(chosen))
+            if not any(left[n] > chosen.count(n) for some in longer for n in some):
+                found.append(chosen)
             return
-        fits = [k for k in range(at, len(lengths)) if lengths[k] <= free and left[lengths[k]] > chosen.count(lengths[k])]
-        for k in fits[:8]:
-            grow(k, (*chosen, lengths[k]), free - lengths[k])
-        if not fits and not any(left[n] > chosen.count(n) and any(m < n <= m + free for m in chosen) for n in lengths):
-            found.append(chosen)
+        for k in range(top - 1, max(top - 4, -1), -1):
+            if len(found) < most:
+                many = min(left[lengths[k]], free // lengths[k])
+                grow(k, chosen + (lengths[k],) * many, free - many * lengths[k])
 
-    grow(0, (), room)
-    return sorted(found or [()], key=lambda c: room - sum(c))
+    grow(len(lengths), (), room)
+    return sorted(found, key=sum, reverse=True)
 
 
-def plan(counts: dict[int, int], size: int, effort: int = 2000) -> Counter[Pattern]:
+def plan(counts: dict[int, int], size: int, effort: int = 4000) -> Counter[Pattern]:
     """Patterns with their number of sequences, for ``counts`` pieces of each length.
 
-    The search ends when a packing reaches the bound given by the total length,
-    or after ``effort`` steps; the best packing found holds every piece either way."""
+    The search ends when a packing reaches the lower bound, or after ``effort``
+    steps; the best packing found holds every piece either way."""
+    best, least = best_fit(counts, size), least_sequences(counts, size)
     total = sum(n * many for n, many in counts.items())
-    best = best_fit(counts, size)
-    steps = 0
-
-    def search(left: Counter[int], done: Counter[Pattern], waste: int) -> None:
-        nonlocal best, steps
-        steps += 1
-        allowed = (best.total() - 1) * size - total
-        if waste > allowed or steps > effort:
-            return
-        if not left:
-            best = Counter(done)
-            return
-        longest = max(left)
-        for filling in fillings(left - Counter([longest]), size - longest)[:4]:
+    left, lengths, done, waste = dict(counts), sorted(counts), [], 0
+
+    def options() -> Iterator[tuple[Pattern, int]]:
+        longest = lengths[-1]
+        left[longest] -= 1
+        ways = fillings(left, [n for n in lengths if left[n]], size - longest)
+        left[longest] += 1
+        for filling in ways[:3] or [()]:
             pattern = (longest, *filling)
-            many = min(left[n] // k for n, k in Counter(pattern).items())
-            lost = many * (size - sum(pattern))
-            if waste + lost <= allowed:
-                search(left - Counter({n: k * many for n, k in Counter(pattern).items()}), done + Counter({pattern: many}), waste + lost)
-            if steps > effort or best.total() * size - total < size:
-                return
-
-    if best.total() * size - total >= size:
-        search(Counter(counts), Counter(), 0)
+            yield pattern, min(left[n] // k for n, k in Counter(pattern).items())
+
+    def change(pattern: Pattern, many: int) -> None:
+        for n, k in Counter(pattern).items():
+            left[n] -= k * many
+        lengths[:] = [n for n in sorted(counts) if left[n]]
+
+    trail = [options()] if lengths else []
+    while trail and effort and best.total() > least:
+        effort -= 1
+        pattern, many = next(trail[-1], ((), 0))
+        if not many:
+            trail.pop()
+            if done:
+                pattern, many = done.pop()
+                waste -= many * (size - sum(pattern))
+                change(pattern, -many)
+            continue
+        lost = many * (size - sum(pattern))
+        if waste + lost > (best.total() - 1) * size - total:
+            continue
+        change(pattern, many)
+        done.append((pattern, many))
+        waste += lost
+        if not lengths:
+            best = Counter()
+            for pattern, many in done:
+                best[pattern] += many
+        trail.append(options() if lengths else iter(()))
     return best
 
 
