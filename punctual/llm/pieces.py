@@ -79,12 +79,14 @@ class Unigram:
 
     @staticmethod
     def _log_scores(model, own: list[int]) -> list[float]:
-        """The file's scores; or, where these are mere ranks (whole numbers from 0 down), Zipf's law over the ranks."""
+        """The file's scores; or, where these are whole numbers and so mere ranks, Zipf's law over the order of pieces."""
         scores = [model.get_score(i) for i in range(model.get_piece_size())]
-        if [scores[i] for i in own] != [-float(k) for k in range(len(own))]:
+        if any(scores[i] % 1 for i in own):
             return scores
         total = log(sum(1 / (k + 1) for k in range(len(own))))
-        return [-log(1 - s) - total for s in scores]
+        for k, i in enumerate(own):
+            scores[i] = -log(k + 1) - total
+        return scores
 
     def best(self, word: str) -> list[int]:
         """Ids of the segmentation with the highest total score; of equal ones, that found first from the left."""

@@ -190,10 +190,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def report(found: DataFrame, rules: tuple[Rule, ...] = RULES, base: int = len(BASE_RULES)) -> DataFrame:
     """Counts of the first ``base`` rules, a digest of their spans, and all spans as text."""
+    of = lambda k: F.filter("found", lambda s: s["kind"] == k)
     own = F.filter("found", lambda s: s["kind"] < base)
-    counts = [
-        F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{rules[k].kind}") for k in range(base)
-    ]
+    counts = [F.size(of(k)).cast("long").alias(f"n_{rules[k].kind}") for k in range(base)]
     return found.select(
         "doc_id", *counts, F.sha2(_joined(own, rules), 256).alias("base_sha256"), _joined(F.col("found"), rules).alias("spans")
     )

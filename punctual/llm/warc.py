@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.context import run_folder
-from punctual.llm.common import keep
+from punctual.llm.common import keep, let
 
 MAGIC = "WARC/1.1\r\n"
 LINE, GAP = "\r\n", "\r\n\r\n"
@@ -31,10 +31,10 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(data: Column) -> Column:
     """SHA-1 of binary data in upper-case base 32, as WARC digests are written."""
-    digest = F.sha1(data)
-    twenty_bits = [F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int") for k in range(8)]
     letter = lambda bits, shift: F.substring(F.lit(BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1))
-    return F.concat(*[letter(bits, shift) for bits in twenty_bits for shift in (15, 10, 5, 0)])
+    letters = lambda bits: F.concat(*[letter(bits, shift) for shift in (15, 10, 5, 0)])
+    part = lambda digest, k: let(F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int"), letters)
+    return let(F.sha1(data), lambda digest: F.concat(*[part(digest, k) for k in range(8)]))
 
 
 def _field(name: str, value: Column) -> Column:
