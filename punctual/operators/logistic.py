@@ -44,7 +44,17 @@ class LogisticModel:
         return cls(coefficients=np.array(d["coefficients"], dtype=float), intercept=float(d["intercept"]))
 
 
-def _pass(rows: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, int]:
+def _slopes(z: np.ndarray, y: np.ndarray, loss: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's loss and its first and second derivative by the margin ``z``, for labels 0/1."""
+    if loss == "squared_hinge":
+        sign = 2 * y - 1
+        short = np.maximum(1 - sign * z, 0)
+        return short**2, -2 * sign * short, 2.0 * (short > 0)
+    p = 1.0 / (1.0 + np.exp(-z))
+    return np.logaddexp(0.0, z) - y * z, p - y, p * (1.0 - p)
+
+
+def _pass(rows: DataFrame, beta: np.ndarray, loss: str = "log") -> tuple[float, np.ndarray, np.ndarray, int]:
     """Sum of log-loss, gradient and Hessian (labels 0/1) over all rows at ``beta``."""
     d1 = len(beta)
 
@@ -54,35 +64,36 @@ def _pass(rows: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndar
                 continue
             x = np.hstack([np.stack(pdf["features"].to_numpy()).astype(np.float64), np.ones((len(pdf), 1))])
             y = pdf["label"].to_numpy(dtype=np.float64)
-            z = x @ beta
-            p = 1.0 / (1.0 + np.exp(-z))
-            loss = float(np.sum(np.logaddexp(0.0, z) - y * z))
-            g = x.T @ (p - y)
-            h = (x.T * (p * (1.0 - p))) @ x
-            values = np.concatenate([[loss, float(len(y))], g, h.ravel()])
+            each, first, second = _slopes(x @ beta, y, loss)
+            values = np.concatenate([[each.sum(), float(len(y))], x.T @ first, ((x.T * second) @ x).ravel()])
             yield pd.DataFrame({"pos": np.arange(len(values), dtype=np.int32), "v": values})
 
-    sums = rows.mapInPandas(partial, "pos int, v double").groupBy("pos").agg(F.sum("v").alias("v")).collect()
+    sums = rows.mapInPandas(partial, "pos int, v double").groupBy("pos").agg(F.sum("v").alias("v")).toPandas()
     out = np.zeros(2 + d1 + d1 * d1)
-    for r in sums:
-        out[r["pos"]] = r["v"]
+    out[sums["pos"]] = sums["v"]
     return out[0], out[2 : 2 + d1], out[2 + d1 :].reshape(d1, d1), int(out[1])
 
 
-def fit_logistic(rows: DataFrame, C: float, width: int, max_iter: int = 100, tol: float = 1e-12) -> LogisticModel:
-    """Fit on (features array<double>, label 0/1) rows; exact optimum of the penalised mean log-loss."""
+def fit_logistic(
+    rows: DataFrame, C: float, width: int, max_iter: int = 100, tol: float = 1e-12, loss: str = "log", start: np.ndarray | None = None
+) -> LogisticModel:
+    """Fit on (features array<double>, label 0/1) rows; exact optimum of the penalised mean loss.
+
+    ``loss`` may be "squared_hinge", which gives a linear support vector
+    classifier; ``start`` (coefficients, then the intercept) saves passes when a
+    similar model is known."""
     data = rows.select("features", F.col("label").cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     d1 = width + 1
-    beta = np.zeros(d1)
+    beta = np.zeros(d1) if start is None else start
     penalty = np.ones(d1)
     penalty[-1] = 0.0
-    loss, g, h, n = _pass(data, beta)
+    loss_sum, g, h, n = _pass(data, beta, loss)
     lam = 1.0 / (C * n) if n else 0.0
 
     def objective(loss_sum, b):
         return loss_sum / n + 0.5 * lam * float(np.sum(penalty * b * b))
 
-    obj = objective(loss, beta)
+    obj = objective(loss_sum, beta)
     it = 0
     for it in range(1, max_iter + 1):
         grad = g / n + lam * penalty * beta
@@ -91,11 +102,13 @@ def fit_logistic(rows: DataFrame, C: float, width: int, max_iter: int = 100, tol
         t = 1.0
         while True:
             cand = beta - t * step
-            c_loss, c_g, c_h, _ = _pass(data, cand)
+            c_loss, c_g, c_h, _ = _pass(data, cand, loss)
             c_obj = objective(c_loss, cand)
             if c_obj <= obj - 1e-4 * t * float(grad @ step) or t < 1e-6 or not math.isfinite(obj):
                 break
             t *= 0.5
+        if c_obj > obj:
+            break
         moved = np.max(np.abs(cand - beta))
         beta, obj, g, h = cand, c_obj, c_g, c_h
         if moved <= tol * (1.0 + np.max(np.abs(beta))):

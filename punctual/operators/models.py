@@ -8,10 +8,8 @@ rows (Spark ML estimators, and Newton's method for the logistic
 regression); only coefficients and small statistics reach the driver.
 
 Three parameter presets (A, B, C) hold each model's hyper-parameters.
-The three boosted-tree entries are configurations of Spark's one gradient
-booster: Spark samples features per split rather than per tree, has no
-leaf-count cap (a depth of 4 keeps every tree within 16 <= 20 leaves), and no
-L1/L2 leaf penalties; those settings are recorded but not applied.
+The three boosted-tree entries are configurations of one histogram booster
+(operators.boosting).
 """
 
 from __future__ import annotations
@@ -23,9 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
     NaiveBayes,
     RandomForestClassifier,
 )
@@ -34,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from punctual.operators.boosting import BoostedTrees, fit_boosted
 from punctual.operators.logistic import LogisticModel, fit_logistic
 
 SEED = 42
@@ -76,9 +72,7 @@ PRESETS: dict[str, dict[str, dict]] = {
 }
 
 # Models whose features are standardized (train mean, population std) before fitting.
-# The logistic regression is fitted by Newton's method (operators.logistic); the
-# Spark ML estimator below stays available for comparison.
-STANDARDIZED = {"logistic_regression"}
+STANDARDIZED = {"logistic_regression", "linear_svm"}
 
 
 def vectors(df: DataFrame, col: str = "features") -> DataFrame:
@@ -105,20 +99,6 @@ def scale_features(df: DataFrame, means: list[float], stds: list[float], col: st
     return df.withColumn(col, scaled)
 
 
-def logistic_regression(n_train: int, C: float, max_iter: int = 1000) -> LogisticRegression:
-    """L2 logistic regression: mean log-loss + ||w||^2 / (2 C n); intercept unpenalised."""
-    return LogisticRegression(
-        featuresCol="_vec",
-        labelCol="label",
-        regParam=1.0 / (C * n_train),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=1e-10,
-    )
-
-
 def decision_tree(max_depth: int, min_leaf: int) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol="_vec", labelCol="label", impurity="gini", maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=256, seed=SEED
@@ -145,42 +125,13 @@ def gaussian_nb() -> NaiveBayes:
     return NaiveBayes(featuresCol="_vec", labelCol="label", modelType="gaussian")
 
 
-def gbt(rounds: int, rate: float, depth: int, rows: float = 1.0, cols: float | None = None, leaves: int | None = None) -> GBTClassifier:
-    if leaves is not None:
-        depth = min(depth, int(math.floor(math.log2(leaves))))
-    return GBTClassifier(
-        featuresCol="_vec",
-        labelCol="label",
-        lossType="logistic",
-        maxIter=rounds,
-        stepSize=rate,
-        maxDepth=depth,
-        subsamplingRate=rows,
-        featureSubsetStrategy=str(cols) if cols is not None else "all",
-        maxBins=64,
-        checkpointInterval=20,
-        seed=SEED,
-    )
-
-
-def linear_svm(n_train: int, C: float, max_iter: int = 2000, features_col: str = "_vec", tol: float = 1e-6) -> LinearSVC:
-    """Hinge loss + ||w||^2 / (2 C n); Spark standardizes internally for conditioning."""
-    return LinearSVC(featuresCol=features_col, labelCol="label", regParam=1.0 / (C * n_train), maxIter=max_iter, tol=tol)
-
-
 def estimator(name: str, params: dict, n_train: int, n_features: int = 19):
-    if name == "logistic_regression":
-        return logistic_regression(n_train, params["C"], params.get("max_iter", 1000))
     if name == "decision_tree":
         return decision_tree(params["max_depth"], params["min_leaf"])
     if name == "random_forest":
         return random_forest(params["trees"], params["max_depth"], params["min_leaf"], n_features)
     if name == "gaussian_nb":
         return gaussian_nb()
-    if name == "linear_svm":
-        return linear_svm(n_train, params["C"], params.get("max_iter", 2000))
-    if name.startswith("gbt_"):
-        return gbt(params["rounds"], params["rate"], params["depth"], params.get("rows", 1.0), params.get("cols"), params.get("leaves"))
     raise ValueError(f"no Spark ML estimator for model {name!r}")
 
 
@@ -201,15 +152,15 @@ class FittedModel:
 
     def score(self, df: DataFrame, keep: list[str] = ("id", "label")) -> DataFrame:
         """(keep..., score, prediction) for rows with a ``features`` array."""
-        if isinstance(self.model, LogisticModel):
+        if isinstance(self.model, (LogisticModel, BoostedTrees)):
             scaled = scale_features(df, self.means, self.stds) if self.means is not None else df
+            if self.name == "linear_svm":
+                margin = self.model.margin()
+                return scaled.select(*keep, margin.alias("score"), (margin > F.lit(0.0)).cast("int").alias("prediction"))
             p = self.model.probability()
             return scaled.select(*keep, p.alias("score"), (p > F.lit(0.5)).cast("int").alias("prediction"))
         out = self.model.transform(self.prepare(df))
-        if self.name == "linear_svm":
-            score = vector_to_array(F.col("rawPrediction"))[1]
-        else:
-            score = vector_to_array(F.col("probability"))[1]
+        score = vector_to_array(F.col("probability"))[1]
         return out.select(*keep, score.alias("score"), F.col("prediction").cast("int").alias("prediction"))
 
 
@@ -229,6 +180,11 @@ def fit_spark_model(name: str, params: dict, train: DataFrame, n_train: int | No
     if name == "logistic_regression":
         model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 100))
         return FittedModel(name=name, model=model, means=means, stds=stds)
+    if name == "linear_svm":
+        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 2000), loss="squared_hinge")
+        return FittedModel(name=name, model=model, means=means, stds=stds)
+    if name.startswith("gbt_"):
+        return FittedModel(name=name, model=fit_boosted(train, params), means=means, stds=stds)
     est = estimator(name, params, n_train)
     model = est.fit(vectors(train))
     return FittedModel(name=name, model=model, means=means, stds=stds)
@@ -244,6 +200,8 @@ def coefficient_table(fitted: FittedModel, feature_names: list[str]) -> pd.DataF
 def importance_rows(fitted: FittedModel, feature_names: list[str]) -> list[tuple[str, float]]:
     """Tree importances or signed linear coefficients; empty for models with neither."""
     m = fitted.model
+    if isinstance(m, BoostedTrees):
+        return list(zip(feature_names, m.importances))
     if hasattr(m, "featureImportances"):
         return list(zip(feature_names, [float(v) for v in m.featureImportances.toArray()]))
     if hasattr(m, "coefficients"):

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.operators import models as mdl
 from punctual.operators.calibration import fit_platt
+from punctual.operators.logistic import LogisticModel, fit_logistic
 from punctual.operators.neighbors import knn_classify
 from punctual.operators.sampling import stratified_folds
 
@@ -47,16 +47,14 @@ class RbfSvmModel:
 
     w: np.ndarray
     b: np.ndarray
-    svc: object
+    svc: LogisticModel
     platt_a: float | None
     platt_b: float | None
     gamma: float
     name: str = "rbf_svm"
 
     def margins(self, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        z = mdl.vectors(mdl.fourier_features(rows, self.w, self.b))
-        out = self.svc.transform(z)
-        return out.select(*keep, vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
+        return mdl.fourier_features(rows, self.w, self.b).select(*keep, self.svc.margin().alias("margin"))
 
     def probability(self, margin: F.Column) -> F.Column:
         if self.platt_a is None:
@@ -80,20 +78,17 @@ def fit_rbf_svm(
     gamma = pooled_gamma(train, width)
     w, b = mdl.random_fourier_weights(width, gamma, dims, seed)
     z = mdl.fourier_features(train, w, b).persist(StorageLevel.MEMORY_AND_DISK)
-    n = z.count()
+    svc = fit_logistic(z, C, dims, max_iter, tol=1e-6, loss="squared_hinge")
+    known = np.append(svc.coefficients, svc.intercept)
     folded = stratified_folds(z, folds, shuffle=True, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def out_of_fold(f: int) -> DataFrame:
-        part = folded.where(F.col("fold") != f)
-        svc = mdl.linear_svm(part.count(), C, max_iter).fit(mdl.vectors(part))
-        held = svc.transform(mdl.vectors(folded.where(F.col("fold") == f)))
-        return held.select(F.lit(1).alias("g"), vector_to_array(F.col("rawPrediction"))[1].alias("margin"), "label")
-
-    # the fold fits are independent and latency-bound: run them side by side
-    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
-        final = pool.submit(lambda: mdl.linear_svm(n, C, max_iter).fit(mdl.vectors(z)))
+        part = fit_logistic(folded.where(F.col("fold") != f), C, dims, max_iter, tol=1e-6, loss="squared_hinge", start=known)
+        return folded.where(F.col("fold") == f).select(F.lit(1).alias("g"), part.margin().alias("margin"), "label")
+
+    # the fold fits are independent: run them side by side
+    with ThreadPoolExecutor(max_workers=folds) as pool:
         oof = list(pool.map(out_of_fold, range(folds)))
-        svc = final.result()
     margins = oof[0]
     for m in oof[1:]:
         margins = margins.unionByName(m)
@@ -137,10 +132,6 @@ def score_suite(fitted: dict, rows: DataFrame, keep: tuple[str, ...] = ("id", "l
     return out
 
 
-def round_metrics(df: DataFrame, cols: list[str], digits: int = 4) -> DataFrame:
-    return df.withColumns({c: F.round(F.col(c), digits) for c in cols})
-
-
 def cross_validate(
     train: DataFrame,
     preset: str,
