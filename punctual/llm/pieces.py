@@ -10,7 +10,9 @@ their UTF-8 bytes, so decoding always gives the text back.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from math import log
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED, WORD = 300_000, 40
+CACHED, WORD = 600_000, 40
 
 
 class Trie:
@@ -54,6 +56,9 @@ class Trie:
             for code in codes:
                 self.check[start + code] = node
                 todo.append((start + code, children[code]))
+        # Codes begin at 1, so no child lies at a base itself; the margin spares a test of each place's range.
+        most = max((key[k] for key in keys for k in range(len(key))), default=0)
+        self.check.extend([-1] * (most + 1))
 
 
 class Unigram:
@@ -71,6 +76,7 @@ class Unigram:
         self.raw = [b"" if model.is_control(i) or model.is_unknown(i) else raw for i, raw in enumerate(self.raw)]
         plain = {i: texts[i].replace(MARK, " ") for i in own}
         self.codes = {c: k for k, c in enumerate(sorted({c for t in plain.values() for c in t}), 1)}
+        self.single = {self.codes[t] for t in plain.values() if len(t) == 1}
         self.trie = Trie({tuple(self.codes[c] for c in t): i for i, t in plain.items()})
         # Where no piece has a space after another character, words with the spaces before them are independent.
         joined = any(" " in t.lstrip(" ") for t in plain.values())
@@ -92,20 +98,18 @@ class Unigram:
         """Ids of the segmentation with the highest total score; of equal ones, that found first from the left."""
         base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
         codes = [self.codes.get(c, 0) for c in word]
-        n, size = len(codes), len(check)
+        n = len(codes)
         total, piece, since = [0.0] + [-1e300] * n, [-1] * (n + 1), [0] * (n + 1)
         for i in range(n):
-            here, node, alone = total[i], 0, False
+            here, node = total[i], 0
             for j in range(i, n):
                 at = base[node] + codes[j]
-                if not codes[j] or at >= size or check[at] != node:
+                if check[at] != node:
                     break
-                node = at
-                if (found := value[node]) >= 0:
-                    alone = alone or j == i
-                    if here + scores[found] > total[j + 1]:
-                        total[j + 1], piece[j + 1], since[j + 1] = here + scores[found], found, i
-            if not alone and here + self.unknown > total[i + 1]:
+                node, found = at, value[at]
+                if found >= 0 and here + scores[found] > total[j + 1]:
+                    total[j + 1], piece[j + 1], since[j + 1] = here + scores[found], found, i
+            if codes[i] not in self.single and here + self.unknown > total[i + 1]:
                 total[i + 1], piece[i + 1], since[i + 1] = here + self.unknown, -1, i
         ids: list[int] = []
         while n:
@@ -114,33 +118,37 @@ class Unigram:
         return ids[::-1]
 
     def _word(self, word: str) -> bytes:
-        ids = np.array(self.best(word), "<i4").tobytes()
+        ids = array("i", self.best(word)).tobytes()
         if len(word) <= WORD:
-            if len(self.cache) > CACHED:
-                self.cache.clear()
-            self.cache[word] = ids
+            if len(self.cache) < CACHED:
+                self.cache[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
-            return np.zeros(0, "<i4")
+            return np.zeros(0, np.int32)
         known = self.cache
-        return np.frombuffer(b"".join([known[w] if w in known else self._word(w) for w in self.words.findall(" " + text)]), "<i4")
+        return np.frombuffer(b"".join([known[w] if w in known else self._word(w) for w in self.words.findall(" " + text)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that aren't UTF-8 become replacement characters."""
         return b"".join([self.raw[i] for i in ids.tolist()]).decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def vocabulary(path: str) -> Unigram:
+    """One for each Python worker, which runs many tasks."""
+    return Unigram(path)
+
+
 def encode(df: DataFrame, text: str, model: str) -> Column:
     """An array<int> column with the ids of the column ``text``; null for null.  ``model`` is a file that every executor can read,
     whose vocabulary has a piece for every byte."""
 
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = Unigram(model)
         for batch in texts:
-            yield pd.Series([None if t is None else vocabulary.encode(t) for t in batch], dtype=object)
+            yield pd.Series([None if t is None else vocabulary(model).encode(t) for t in batch], dtype=object)
 
     return ids(df[text])
 
@@ -150,8 +158,7 @@ def decode(ids: Column, model: str) -> Column:
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = Unigram(model)
         for batch in batches:
-            yield pd.Series([None if x is None else vocabulary.decode(np.asarray(x)) for x in batch], dtype=object)
+            yield pd.Series([None if x is None else vocabulary(model).decode(np.asarray(x)) for x in batch], dtype=object)
 
     return texts(ids)
