@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -190,7 +190,7 @@ def plan(counts: dict[int, int], size: int, effort: int = 4000) -> Counter[Patte
     def options() -> Iterator[tuple[Pattern, int]]:
         longest = lengths[-1]
         left[longest] -= 1
-        ways = fillings(left, [n for n in lengths if left[n]], size - longest)
+        ways = fillings(left, lengths if left[longest] else lengths[:-1], size - longest)
         left[longest] += 1
         for filling in ways[:3] or [()]:
             pattern = (longest, *filling)
@@ -198,8 +198,11 @@ def plan(counts: dict[int, int], size: int, effort: int = 4000) -> Counter[Patte
 
     def change(pattern: Pattern, many: int) -> None:
         for n, k in Counter(pattern).items():
+            if not left[n]:
+                insort(lengths, n)
             left[n] -= k * many
-        lengths[:] = [n for n in sorted(counts) if left[n]]
+            if not left[n]:
+                del lengths[bisect_left(lengths, n)]
 
     trail = [options()] if lengths else []
     while trail and effort and best.total() > least:
