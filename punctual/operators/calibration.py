@@ -120,8 +120,3 @@ def fit_platt(rows: DataFrame, groups: list[str], max_iter: int = 100, tol: floa
         out.append(tuple(k) + (n, a, b))
     schema = ", ".join([f"`{g}` {types[g]}" for g in groups] + ["rows bigint", "a double", "b double"])
     return spark.createDataFrame(out, schema)
-
-
-def apply_platt(df: DataFrame, a: float, b: float, margin: str = "margin") -> Column:
-    """Probability from a margin with fitted (a, b)."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(a) * F.col(margin) + F.lit(b)))

@@ -79,12 +79,3 @@ def exact_quantiles(
     not appear (callers outer-join them where they must).
     """
     return quantiles_from_counts(value_counts_by_group(values, group_cols, value), group_cols, probs, value, names)
-
-
-def median_of(values: DataFrame, value: str = "value") -> float | None:
-    """The exact median of one numeric column (null when empty) as a driver scalar."""
-    row = exact_quantiles(values.select(F.lit(1).alias("_g"), value), ["_g"], [0.5], value, ["median"]).collect()
-    if not row:
-        return None
-    m = row[0]["median"]
-    return None if m is None or (isinstance(m, float) and math.isnan(m)) else float(m)
