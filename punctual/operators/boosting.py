@@ -1,10 +1,8 @@
-"""Gradient-boosted trees on histograms, one fit in one task.
+"""Boosted trees and random forests on histograms, one fit in one task.
 
 Boosting is serial: each tree needs the one before it.  A cluster is therefore
 used best by running many fits side by side (models, folds), each on a bounded
-number of rows, while scoring is distributed over all rows.  ``ROWS`` is that
-bound; a larger table is sampled within each class by a hash of the row, so the
-class shares stay and the draw doesn't depend on partitioning.
+number of rows (operators.one_task), while scoring is distributed over all rows.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS = 100_000
+from punctual.operators.one_task import ROWS, fit_in_one_task
+
 BINS = 64
 LAMBDA = 1.0
 
@@ -34,9 +33,10 @@ class BoostedTrees:
     right: np.ndarray
     value: np.ndarray
     gains: list[float]
+    averaged: bool = False
 
     def margins(self, x: np.ndarray) -> np.ndarray:
-        """Sum of all trees' outputs, by which the log-odds of class 1 are predicted."""
+        """Sum of all trees' outputs: the log-odds of class 1, or its share if ``averaged``."""
         total, rows = np.full(len(x), self.base), np.arange(len(x))
         for feature, threshold, left, right, value in zip(self.feature, self.threshold, self.left, self.right, self.value):
             total += value[_walk(x, rows, feature, threshold, left, right)]
@@ -47,7 +47,8 @@ class BoostedTrees:
         def score(features: pd.Series) -> pd.Series:
             if features.empty:
                 return pd.Series([], dtype="float64")
-            return pd.Series(1 / (1 + np.exp(-self.margins(np.stack(features.to_numpy())))))
+            margins = self.margins(np.stack(features.to_numpy()))
+            return pd.Series(np.clip(margins, 0, 1) if self.averaged else 1 / (1 + np.exp(-margins)))
 
         return score(F.col(col))
 
@@ -61,7 +62,7 @@ class BoostedTrees:
 
     @classmethod
     def from_json(cls, text: str) -> BoostedTrees:
-        return cls(**{k: np.array(v) if k not in ("base", "gains") else v for k, v in json.loads(text).items()})
+        return cls(**{k: np.array(v) if k in ("feature", "threshold", "left", "right", "value") else v for k, v in json.loads(text).items()})
 
 
 def _walk(x, rows, feature, threshold, left, right) -> np.ndarray:
@@ -74,8 +75,13 @@ def _walk(x, rows, feature, threshold, left, right) -> np.ndarray:
         at = after
 
 
-def _tree(codes: np.ndarray, g: np.ndarray, h: np.ndarray, columns: np.ndarray, depth: int, leaves: int):
-    """Grow one tree, best split first; returns (feature, bin, left, right, value) of each node and the gains by feature."""
+def _tree(
+    codes: np.ndarray, g: np.ndarray, h: np.ndarray, columns: np.ndarray, depth: int, leaves: int,
+    ridge: float = LAMBDA, least: float = 1, tries: int | None = None, draw: np.random.Generator | None = None,
+):
+    """Grow one tree, best split first; returns (feature, bin, left, right, value) of each node and the gains by feature.
+
+    Each side of a split holds at least ``least`` of ``h``; with ``tries``, every split chooses among that many drawn columns."""
     offsets = np.arange(len(columns)) * BINS
     flat = codes[:, columns] + offsets
     nodes: list[list] = []
@@ -88,12 +94,16 @@ def _tree(codes: np.ndarray, g: np.ndarray, h: np.ndarray, columns: np.ndarray,
 
     def add(rows: np.ndarray, level: int, table: np.ndarray) -> int:
         node, (total_g, total_h) = len(nodes), table[:, 0].sum(axis=1)
-        nodes.append([0, BINS, node, node, -total_g / (total_h + LAMBDA)])
+        nodes.append([0, BINS, node, node, -total_g / (total_h + ridge)])
         if level < depth:
             low_g, low_h = table.cumsum(axis=2)
             high_g, high_h = total_g - low_g, total_h - low_h
-            gain = low_g**2 / (low_h + LAMBDA) + high_g**2 / (high_h + LAMBDA) - total_g**2 / (total_h + LAMBDA)
-            gain = np.where((low_h >= 1) & (high_h >= 1), gain, 0)
+            allowed = (low_h >= least) & (high_h >= least)
+            if tries:
+                allowed[draw.permutation(len(columns))[tries:]] = False
+            low_g, low_h, high_g, high_h = (np.where(allowed, part, 1) for part in (low_g, low_h, high_g, high_h))
+            gain = low_g**2 / (low_h + ridge) + high_g**2 / (high_h + ridge) - total_g**2 / (total_h + ridge)
+            gain = np.where(allowed, gain, 0)
             best = int(gain.argmax())
             if gain.flat[best] > 1e-9:
                 heapq.heappush(queue, (-gain.flat[best], node, best, level, rows, table))
@@ -121,8 +131,7 @@ def boost(
     """Log-loss boosting; ``rows`` and ``cols`` are the shares that each tree sees, ``leaves`` its largest number of leaves."""
     n, width = x.shape
     draw = np.random.default_rng(seed)
-    edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1], method="lower")) for c in x.T]
-    codes = np.column_stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)])
+    edges, codes = _binned(x)
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     margin = np.full(n, np.log(share / (1 - share)))
     base, trees, gains, everything = float(margin[0]), [], np.zeros(width), np.arange(n)
@@ -134,24 +143,46 @@ def boost(
         feature, cut, left, right = (np.array([node[k] for node in nodes], np.int64) for k in range(4))
         value = rate * np.array([node[4] for node in nodes])
         margin += value[_walk(codes, everything, feature, cut, left, right)]
-        threshold = [edges[f][c] if c < len(edges[f]) else np.finfo(float).max for f, c in zip(feature, cut)]
-        trees.append((feature, np.array(threshold, float), left, right, value))
+        trees.append((feature, _thresholds(edges, feature, cut), left, right, value))
         gains += won
-    most = max(len(t[0]) for t in trees)
-    padded = [np.stack([np.pad(t[k], (0, most - len(t[k]))) for t in trees]) for k in range(5)]
-    return BoostedTrees(base, *padded, gains.tolist())
+    return BoostedTrees(base, *_padded(trees), gains.tolist())
 
 
-def fit_boosted(train: DataFrame, params: dict, rows: int = ROWS) -> BoostedTrees:
-    """Fit on (features, label) rows, in one task on at most about ``rows`` of them."""
-    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    share = min(1.0, rows / max(sum(counts.values()), 1))
-    draw = F.pmod(F.xxhash64("features", "label"), F.lit(1 << 30)) / (1 << 30)
+def grow_forest(x: np.ndarray, y: np.ndarray, trees: int, max_depth: int, min_leaf: int, seed: int = 42) -> BoostedTrees:
+    """Gini trees on bootstrap samples, each split among the square root of all features; their leaf shares are averaged."""
+    n, width = x.shape
+    draw = np.random.default_rng(seed)
+    edges, codes = _binned(x)
+    grown, gains = [], np.zeros(width)
+    for _ in range(trees):
+        times = np.bincount(draw.integers(n, size=n), minlength=n).astype(float)
+        seen = np.flatnonzero(times)
+        # least squares on 0/1 labels chooses the splits that Gini impurity chooses
+        nodes, won = _tree(
+            codes[seen], -(times * y)[seen], times[seen], np.arange(width), max_depth, 1 << max_depth,
+            ridge=0, least=min_leaf, tries=max(1, int(width**0.5)), draw=draw,
+        )
+        feature, cut, left, right = (np.array([node[k] for node in nodes], np.int64) for k in range(4))
+        grown.append((feature, _thresholds(edges, feature, cut), left, right, np.array([node[4] for node in nodes]) / trees))
+        gains += won / (won.sum() or 1)
+    return BoostedTrees(0.0, *_padded(grown), gains.tolist(), averaged=True)
+
+
+def _binned(x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The upper edges of each column's bins, and the bin of every value."""
+    edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1], method="lower")) for c in x.T]
+    return edges, np.column_stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)])
+
+
+def _thresholds(edges: list[np.ndarray], feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    return np.array([edges[f][c] if c < len(edges[f]) else np.finfo(float).max for f, c in zip(feature, cut)], float)
+
+
+def _padded(trees: list[tuple]) -> list[np.ndarray]:
+    most = max(len(t[0]) for t in trees)
+    return [np.stack([np.pad(t[k], (0, most - len(t[k]))) for t in trees]) for k in range(5)]
 
-    def fit(part: pd.DataFrame) -> pd.DataFrame:
-        x, y = np.stack(part["features"].to_numpy()), part["label"].to_numpy(np.float64)
-        order = np.lexsort((y, *x.T))
-        return pd.DataFrame({"model": [boost(x[order], y[order], **params).to_json()]})
 
-    drawn = train.select("features", "label").where(draw < share) if share < 1 else train.select("features", "label")
-    return BoostedTrees.from_json(drawn.groupBy().applyInPandas(fit, "model string").first()["model"])
+def fit_boosted(train: DataFrame, params: dict, rows: int = ROWS, method=boost) -> BoostedTrees:
+    """Fit by ``method`` (boost or grow_forest) on (features, label) rows, in one task on at most about ``rows`` of them."""
+    return BoostedTrees.from_json(fit_in_one_task(train, lambda x, y: method(x, y, **params).to_json(), rows))

@@ -12,6 +12,7 @@ quasi-Newton solver needs tens of passes for the same precision.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punctual.operators.one_task import fit_in_one_task
+
 
 @dataclass
 class LogisticModel:
@@ -64,8 +67,8 @@ def _pass(rows: DataFrame, beta: np.ndarray, loss: str = "log") -> tuple[float,
                 continue
             x = np.hstack([np.stack(pdf["features"].to_numpy()).astype(np.float64), np.ones((len(pdf), 1))])
             y = pdf["label"].to_numpy(dtype=np.float64)
-            each, first, second = _slopes(x @ beta, y, loss)
-            values = np.concatenate([[each.sum(), float(len(y))], x.T @ first, ((x.T * second) @ x).ravel()])
+            total, first, second = _sums(x, y, beta, loss)
+            values = np.concatenate([[total, float(len(y))], first, second.ravel()])
             yield pd.DataFrame({"pos": np.arange(len(values), dtype=np.int32), "v": values})
 
     sums = rows.mapInPandas(partial, "pos int, v double").groupBy("pos").agg(F.sum("v").alias("v")).toPandas()
@@ -74,20 +77,18 @@ def _pass(rows: DataFrame, beta: np.ndarray, loss: str = "log") -> tuple[float,
     return out[0], out[2 : 2 + d1], out[2 + d1 :].reshape(d1, d1), int(out[1])
 
 
-def fit_logistic(
-    rows: DataFrame, C: float, width: int, max_iter: int = 100, tol: float = 1e-12, loss: str = "log", start: np.ndarray | None = None
-) -> LogisticModel:
-    """Fit on (features array<double>, label 0/1) rows; exact optimum of the penalised mean loss.
+def _sums(x: np.ndarray, y: np.ndarray, beta: np.ndarray, loss: str) -> tuple[float, np.ndarray, np.ndarray]:
+    """Sum of the loss, its gradient and its Hessian over the given rows (the last column of ``x`` is 1)."""
+    each, first, second = _slopes(x @ beta, y, loss)
+    return float(each.sum()), x.T @ first, (x.T * second) @ x
 
-    ``loss`` may be "squared_hinge", which gives a linear support vector
-    classifier; ``start`` (coefficients, then the intercept) saves passes when a
-    similar model is known."""
-    data = rows.select("features", F.col("label").cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
-    d1 = width + 1
-    beta = np.zeros(d1) if start is None else start
+
+def _newton(evaluate, beta: np.ndarray, C: float, max_iter: int, tol: float) -> LogisticModel:
+    """Minimise the penalised mean loss, whose sums over all rows ``evaluate`` gives for any coefficients."""
+    d1 = len(beta)
     penalty = np.ones(d1)
     penalty[-1] = 0.0
-    loss_sum, g, h, n = _pass(data, beta, loss)
+    loss_sum, g, h, n = evaluate(beta)
     lam = 1.0 / (C * n) if n else 0.0
 
     def objective(loss_sum, b):
@@ -102,7 +103,7 @@ def fit_logistic(
         t = 1.0
         while True:
             cand = beta - t * step
-            c_loss, c_g, c_h, _ = _pass(data, cand, loss)
+            c_loss, c_g, c_h, _ = evaluate(cand)
             c_obj = objective(c_loss, cand)
             if c_obj <= obj - 1e-4 * t * float(grad @ step) or t < 1e-6 or not math.isfinite(obj):
                 break
@@ -113,5 +114,28 @@ def fit_logistic(
         beta, obj, g, h = cand, c_obj, c_g, c_h
         if moved <= tol * (1.0 + np.max(np.abs(beta))):
             break
-    data.unpersist()
     return LogisticModel(coefficients=beta[:-1], intercept=float(beta[-1]), iterations=it)
+
+
+def fit_logistic(
+    rows: DataFrame, C: float, width: int, max_iter: int = 100, tol: float = 1e-12, loss: str = "log", start: np.ndarray | None = None,
+    one_task: bool = False,
+) -> LogisticModel:
+    """Fit on (features array<double>, label 0/1) rows; exact optimum of the penalised mean loss.
+
+    ``loss`` may be "squared_hinge", which gives a linear support vector
+    classifier; ``start`` (coefficients, then the intercept) saves passes when a
+    similar model is known.  With ``one_task`` the fit is one of many that run
+    side by side, each on a bounded number of rows."""
+    start = np.zeros(width + 1) if start is None else start
+    if one_task:
+
+        def fit(x: np.ndarray, y: np.ndarray) -> str:
+            x = np.hstack([x, np.ones((len(x), 1))])
+            return json.dumps(_newton(lambda beta: (*_sums(x, y, beta, loss), len(y)), start, C, max_iter, tol).to_dict())
+
+        return LogisticModel.from_dict(json.loads(fit_in_one_task(rows, fit)))
+    data = rows.select("features", F.col("label").cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    model = _newton(lambda beta: _pass(data, beta, loss), start, C, max_iter, tol)
+    data.unpersist()
+    return model

@@ -8,8 +8,7 @@ rows (Spark ML estimators, and Newton's method for the logistic
 regression); only coefficients and small statistics reach the driver.
 
 Three parameter presets (A, B, C) hold each model's hyper-parameters.
-The three boosted-tree entries are configurations of one histogram booster
-(operators.boosting).
+The boosted trees and the forest share one histogram tree (operators.boosting).
 """
 
 from __future__ import annotations
@@ -22,14 +21,13 @@ import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     NaiveBayes,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punctual.operators.boosting import BoostedTrees, fit_boosted
+from punctual.operators.boosting import BoostedTrees, fit_boosted, grow_forest
 from punctual.operators.logistic import LogisticModel, fit_logistic
 
 SEED = 42
@@ -105,31 +103,13 @@ def decision_tree(max_depth: int, min_leaf: int) -> DecisionTreeClassifier:
     )
 
 
-def random_forest(trees: int, max_depth: int, min_leaf: int, n_features: int = 19) -> RandomForestClassifier:
-    per_split = max(1, int(math.sqrt(n_features)))
-    return RandomForestClassifier(
-        featuresCol="_vec",
-        labelCol="label",
-        impurity="gini",
-        numTrees=trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=str(per_split),
-        bootstrap=True,
-        maxBins=128,
-        seed=SEED,
-    )
-
-
 def gaussian_nb() -> NaiveBayes:
     return NaiveBayes(featuresCol="_vec", labelCol="label", modelType="gaussian")
 
 
-def estimator(name: str, params: dict, n_train: int, n_features: int = 19):
+def estimator(name: str, params: dict):
     if name == "decision_tree":
         return decision_tree(params["max_depth"], params["min_leaf"])
-    if name == "random_forest":
-        return random_forest(params["trees"], params["max_depth"], params["min_leaf"], n_features)
     if name == "gaussian_nb":
         return gaussian_nb()
     raise ValueError(f"no Spark ML estimator for model {name!r}")
@@ -164,13 +144,8 @@ class FittedModel:
         return out.select(*keep, score.alias("score"), F.col("prediction").cast("int").alias("prediction"))
 
 
-def count_rows(df: DataFrame) -> int:
-    return int(df.count())
-
-
-def fit_spark_model(name: str, params: dict, train: DataFrame, n_train: int | None = None, scale: bool | None = None) -> FittedModel:
-    """Fit one Spark ML suite member on (features, label) rows."""
-    n_train = n_train if n_train is not None else count_rows(train)
+def fit_spark_model(name: str, params: dict, train: DataFrame, scale: bool | None = None, one_task: bool = False) -> FittedModel:
+    """Fit one suite member on (features, label) rows."""
     scale = (name in STANDARDIZED) if scale is None else scale
     means = stds = None
     width = len(train.select("features").first()["features"])
@@ -178,14 +153,16 @@ def fit_spark_model(name: str, params: dict, train: DataFrame, n_train: int | No
         means, stds = feature_stats(train, width)
         train = scale_features(train, means, stds)
     if name == "logistic_regression":
-        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 100))
+        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 100), one_task=one_task)
         return FittedModel(name=name, model=model, means=means, stds=stds)
     if name == "linear_svm":
-        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 2000), loss="squared_hinge")
+        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 2000), loss="squared_hinge", one_task=one_task)
         return FittedModel(name=name, model=model, means=means, stds=stds)
     if name.startswith("gbt_"):
         return FittedModel(name=name, model=fit_boosted(train, params), means=means, stds=stds)
-    est = estimator(name, params, n_train)
+    if name == "random_forest":
+        return FittedModel(name=name, model=fit_boosted(train, params, method=grow_forest), means=means, stds=stds)
+    est = estimator(name, params)
     model = est.fit(vectors(train))
     return FittedModel(name=name, model=model, means=means, stds=stds)
 

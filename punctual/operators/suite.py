@@ -73,11 +73,16 @@ def pooled_gamma(train: DataFrame, width: int) -> float:
 
 
 def fit_rbf_svm(
-    train: DataFrame, C: float = 0.5, dims: int = 256, folds: int = 5, width: int = 19, seed: int = 42, max_iter: int = 100
+    train: DataFrame, C: float = 0.5, dims: int = 256, folds: int = 5, width: int = 19, seed: int = 42, max_iter: int = 100, classes_only: bool = False
 ) -> RbfSvmModel:
+    """With ``classes_only`` the fit is one task and its scores are not calibrated."""
     gamma = pooled_gamma(train, width)
     w, b = mdl.random_fourier_weights(width, gamma, dims, seed)
-    z = mdl.fourier_features(train, w, b).persist(StorageLevel.MEMORY_AND_DISK)
+    z = mdl.fourier_features(train, w, b)
+    if classes_only:
+        svc = fit_logistic(z, C, dims, max_iter, tol=1e-6, loss="squared_hinge", one_task=True)
+        return RbfSvmModel(w=w, b=b, svc=svc, platt_a=None, platt_b=None, gamma=gamma)
+    z = z.persist(StorageLevel.MEMORY_AND_DISK)
     svc = fit_logistic(z, C, dims, max_iter, tol=1e-6, loss="squared_hinge")
     known = np.append(svc.coefficients, svc.intercept)
     folded = stratified_folds(z, folds, shuffle=True, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,13 +103,13 @@ def fit_rbf_svm(
     return RbfSvmModel(w=w, b=b, svc=svc, platt_a=platt["a"], platt_b=platt["b"], gamma=gamma)
 
 
-def fit_model(name: str, params: dict, train: DataFrame, n_train: int | None = None, scale: bool | None = None):
-    """Fit one suite member on (id, features, label) rows."""
+def fit_model(name: str, params: dict, train: DataFrame, scale: bool | None = None, classes_only: bool = False):
+    """Fit one suite member on (id, features, label) rows; ``classes_only`` is for one of many fits whose scores don't count."""
     if name == "knn":
         return KnnModel(train=train.select("id", "features", "label"), k=params["k"], weights=params.get("weights", "uniform"))
     if name == "rbf_svm":
-        return fit_rbf_svm(train, C=params["C"])
-    return mdl.fit_spark_model(name, params, train, n_train, scale)
+        return fit_rbf_svm(train, C=params["C"], classes_only=classes_only)
+    return mdl.fit_spark_model(name, params, train, scale, one_task=classes_only)
 
 
 # Rough relative cost of one fit, used to start the longest fits first.
@@ -116,10 +121,9 @@ def fit_suite(train: DataFrame, preset: str, models: list[str] | None = None, pa
     specs = mdl.PRESETS[preset]
     names = models or list(specs)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    n = train.count()
     order = sorted(names, key=lambda name: -FIT_COST.get(name, 1))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {name: pool.submit(fit_model, name, specs[name], train, n, scale) for name in order}
+        futures = {name: pool.submit(fit_model, name, specs[name], train, scale) for name in order}
         return {name: futures[name].result() for name in names}
 
 
@@ -172,7 +176,7 @@ def cross_validate(
 
     def one(name: str, fold: int):
         fit_rows, held = tables[fold]
-        fitted = fit_model(name, specs[name], fit_rows, None, scale=False)
+        fitted = fit_model(name, specs[name], fit_rows, scale=False, classes_only=True)
         scored = fitted.score(held)
         row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).collect()[0]
         return name, fold, float(row["accuracy"]) if row["accuracy"] is not None else None

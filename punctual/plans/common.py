@@ -23,6 +23,9 @@ class PreparedTraining:
     def part(self, split: str) -> DataFrame:
         return self.vectors.where(F.col("split") == split)
 
+    def part_table(self, split: str) -> DataFrame:
+        return self.table.where(F.col("split") == split)
+
 
 # Training tables already written in this application, keyed by source and its file signature.
 _PREPARED: dict[tuple, PreparedTraining] = {}

@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over the request table.
 
-Each job reads ``scoring_requests`` as a stream (one file per trigger), runs
+Each job reads ``scoring_requests`` as a stream, runs
 until everything available is consumed, and returns what its sinks hold.
 Re-running with the same checkpoint folder resumes instead of repeating.
 """

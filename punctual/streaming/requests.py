@@ -1,7 +1,8 @@
 """Scoring requests as a stream, landed and decided exactly once.
 
 Requests are read from Parquet files with a fixed schema, in arrival order
-(one file per trigger).  A redelivered copy shares its ``request_id`` with
+(up to
+``FILES_PER_TRIGGER`` files per micro-batch).  A redelivered copy shares its ``request_id`` with
 the original and may arrive in a later micro-batch, so deduplication is a
 streaming ``dropDuplicates`` on ``request_id``: its state lives in the
 checkpoint, there is no time window, and nothing is dropped for lateness.
@@ -28,13 +29,16 @@ from punctual.operators.training_table import prepare_request_features
 from punctual.sources.bundle import Bundle
 from punctual.sources.tables import REQUEST_COLUMNS, REQUESTS_SCHEMA, FieldDomain
 
+# Bounds a micro-batch; a long backlog is read in few batches, oldest files first.
+FILES_PER_TRIGGER = 1000
+
 
 def table_glob(base: str, name: str) -> str:
     """A glob matching one table's Parquet file(s), usable as a stream source path."""
     return os.path.join(base, f"{name}.parque[t]")
 
 
-def request_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Requests from a folder (or glob) of Parquet files, with the fixed request schema."""
     return spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
@@ -48,7 +52,7 @@ def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, name:
 
 
 def land_requests(
-    spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Land each request exactly once, all sixteen columns unchanged."""
     deduped = request_stream(spark, source, files_per_trigger).dropDuplicates(["request_id"])
@@ -70,7 +74,7 @@ def score_request_stream(
     quarantine_path: str,
     checkpoint_root: str,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """Two exactly-once streams over the deduplicated requests: decisions and quarantine.
 
