@@ -148,19 +148,21 @@ def boost(
     return BoostedTrees(base, *_padded(trees), gains.tolist())
 
 
-def grow_forest(x: np.ndarray, y: np.ndarray, trees: int, max_depth: int, min_leaf: int, seed: int = 42) -> BoostedTrees:
-    """Gini trees on bootstrap samples, each split among the square root of all features; their leaf shares are averaged."""
+def grow_forest(x: np.ndarray, y: np.ndarray, trees: int, max_depth: int, min_leaf: int, seed: int = 42, whole: bool = False) -> BoostedTrees:
+    """Gini trees on bootstrap samples, each split among the square root of all features; their leaf shares are averaged.
+
+    With ``whole`` every tree sees each row once and every split all features, as a single decision tree does."""
     n, width = x.shape
     draw = np.random.default_rng(seed)
     edges, codes = _binned(x)
     grown, gains = [], np.zeros(width)
     for _ in range(trees):
-        times = np.bincount(draw.integers(n, size=n), minlength=n).astype(float)
+        times = np.ones(n) if whole else np.bincount(draw.integers(n, size=n), minlength=n).astype(float)
         seen = np.flatnonzero(times)
         # least squares on 0/1 labels chooses the splits that Gini impurity chooses
         nodes, won = _tree(
             codes[seen], -(times * y)[seen], times[seen], np.arange(width), max_depth, 1 << max_depth,
-            ridge=0, least=min_leaf, tries=max(1, int(width**0.5)), draw=draw,
+            ridge=0, least=min_leaf, tries=None if whole else max(1, int(width**0.5)), draw=draw,
         )
         feature, cut, left, right = (np.array([node[k] for node in nodes], np.int64) for k in range(4))
         grown.append((feature, _thresholds(edges, feature, cut), left, right, np.array([node[4] for node in nodes]) / trees))

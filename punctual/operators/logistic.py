@@ -12,7 +12,6 @@ quasi-Newton solver needs tens of passes for the same precision.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -22,8 +21,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.operators.one_task import fit_in_one_task
-
 
 @dataclass
 class LogisticModel:
@@ -117,24 +114,21 @@ def _newton(evaluate, beta: np.ndarray, C: float, max_iter: int, tol: float) ->
     return LogisticModel(coefficients=beta[:-1], intercept=float(beta[-1]), iterations=it)
 
 
+def fit_matrix(x: np.ndarray, y: np.ndarray, C: float, max_iter: int = 100, tol: float = 1e-12, loss: str = "log") -> LogisticModel:
+    """The fit of ``fit_logistic`` on rows that one task holds."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    return _newton(lambda beta: (*_sums(x, y, beta, loss), len(y)), np.zeros(x.shape[1]), C, max_iter, tol)
+
+
 def fit_logistic(
-    rows: DataFrame, C: float, width: int, max_iter: int = 100, tol: float = 1e-12, loss: str = "log", start: np.ndarray | None = None,
-    one_task: bool = False,
+    rows: DataFrame, C: float, width: int, max_iter: int = 100, tol: float = 1e-12, loss: str = "log", start: np.ndarray | None = None
 ) -> LogisticModel:
     """Fit on (features array<double>, label 0/1) rows; exact optimum of the penalised mean loss.
 
     ``loss`` may be "squared_hinge", which gives a linear support vector
     classifier; ``start`` (coefficients, then the intercept) saves passes when a
-    similar model is known.  With ``one_task`` the fit is one of many that run
-    side by side, each on a bounded number of rows."""
+    similar model is known."""
     start = np.zeros(width + 1) if start is None else start
-    if one_task:
-
-        def fit(x: np.ndarray, y: np.ndarray) -> str:
-            x = np.hstack([x, np.ones((len(x), 1))])
-            return json.dumps(_newton(lambda beta: (*_sums(x, y, beta, loss), len(y)), start, C, max_iter, tol).to_dict())
-
-        return LogisticModel.from_dict(json.loads(fit_in_one_task(rows, fit)))
     data = rows.select("features", F.col("label").cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     model = _newton(lambda beta: _pass(data, beta, loss), start, C, max_iter, tol)
     data.unpersist()

@@ -144,7 +144,7 @@ class FittedModel:
         return out.select(*keep, score.alias("score"), F.col("prediction").cast("int").alias("prediction"))
 
 
-def fit_spark_model(name: str, params: dict, train: DataFrame, scale: bool | None = None, one_task: bool = False) -> FittedModel:
+def fit_spark_model(name: str, params: dict, train: DataFrame, scale: bool | None = None) -> FittedModel:
     """Fit one suite member on (features, label) rows."""
     scale = (name in STANDARDIZED) if scale is None else scale
     means = stds = None
@@ -153,10 +153,10 @@ def fit_spark_model(name: str, params: dict, train: DataFrame, scale: bool | Non
         means, stds = feature_stats(train, width)
         train = scale_features(train, means, stds)
     if name == "logistic_regression":
-        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 100), one_task=one_task)
+        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 100))
         return FittedModel(name=name, model=model, means=means, stds=stds)
     if name == "linear_svm":
-        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 2000), loss="squared_hinge", one_task=one_task)
+        model = fit_logistic(train, params["C"], width, max_iter=params.get("max_iter", 2000), loss="squared_hinge")
         return FittedModel(name=name, model=model, means=means, stds=stds)
     if name.startswith("gbt_"):
         return FittedModel(name=name, model=fit_boosted(train, params), means=means, stds=stds)

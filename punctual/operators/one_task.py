@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 ROWS = 100_000
 
 
+def at_most(train: DataFrame, rows: int, count: int) -> DataFrame:
+    """About ``rows`` of the ``count`` rows of (features, label), or all if there are no more."""
+    if count <= rows:
+        return train
+    return train.where(F.pmod(F.xxhash64("features", "label"), F.lit(1 << 30)) / (1 << 30) < rows / count)
+
+
 def fit_in_one_task(train: DataFrame, fit: Callable[[np.ndarray, np.ndarray], str], rows: int = ROWS) -> str:
     """What ``fit`` makes, as text, of the features and labels of at most about ``rows`` rows."""
-    share = min(1.0, rows / max(train.count(), 1))
-    draw = F.pmod(F.xxhash64("features", "label"), F.lit(1 << 30)) / (1 << 30)
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
         x, y = np.stack(part["features"].to_numpy()), part["label"].to_numpy(np.float64)
         order = np.lexsort((y, *x.T))
         return pd.DataFrame({"model": [fit(x[order], y[order])]})
 
-    drawn = train.select("features", "label").where(draw < share) if share < 1 else train.select("features", "label")
+    drawn = at_most(train.select("features", "label"), rows, train.count())
     return drawn.groupBy().applyInPandas(run, "model string").first()["model"]

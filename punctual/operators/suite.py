@@ -10,20 +10,29 @@ cross-validator does, so the cluster runs several fits' jobs at once.
 
 from __future__ import annotations
 
+import pickle
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctual.context import materialize, run_folder
 from punctual.operators import models as mdl
 from punctual.operators.calibration import fit_platt
+from punctual.operators.fold_fits import fit_classes
 from punctual.operators.logistic import LogisticModel, fit_logistic
 from punctual.operators.neighbors import knn_classify
+from punctual.operators.one_task import ROWS, at_most
 from punctual.operators.sampling import stratified_folds
 
+# Held-out rows that one task predicts, about.
+HELD_ROWS = 20_000
+
 
 @dataclass
 class KnnModel:
@@ -73,16 +82,11 @@ def pooled_gamma(train: DataFrame, width: int) -> float:
 
 
 def fit_rbf_svm(
-    train: DataFrame, C: float = 0.5, dims: int = 256, folds: int = 5, width: int = 19, seed: int = 42, max_iter: int = 100, classes_only: bool = False
+    train: DataFrame, C: float = 0.5, dims: int = 256, folds: int = 5, width: int = 19, seed: int = 42, max_iter: int = 100
 ) -> RbfSvmModel:
-    """With ``classes_only`` the fit is one task and its scores are not calibrated."""
     gamma = pooled_gamma(train, width)
     w, b = mdl.random_fourier_weights(width, gamma, dims, seed)
-    z = mdl.fourier_features(train, w, b)
-    if classes_only:
-        svc = fit_logistic(z, C, dims, max_iter, tol=1e-6, loss="squared_hinge", one_task=True)
-        return RbfSvmModel(w=w, b=b, svc=svc, platt_a=None, platt_b=None, gamma=gamma)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    z = mdl.fourier_features(train, w, b).persist(StorageLevel.MEMORY_AND_DISK)
     svc = fit_logistic(z, C, dims, max_iter, tol=1e-6, loss="squared_hinge")
     known = np.append(svc.coefficients, svc.intercept)
     folded = stratified_folds(z, folds, shuffle=True, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,13 +107,13 @@ def fit_rbf_svm(
     return RbfSvmModel(w=w, b=b, svc=svc, platt_a=platt["a"], platt_b=platt["b"], gamma=gamma)
 
 
-def fit_model(name: str, params: dict, train: DataFrame, scale: bool | None = None, classes_only: bool = False):
-    """Fit one suite member on (id, features, label) rows; ``classes_only`` is for one of many fits whose scores don't count."""
+def fit_model(name: str, params: dict, train: DataFrame, scale: bool | None = None):
+    """Fit one suite member on (id, features, label) rows."""
     if name == "knn":
         return KnnModel(train=train.select("id", "features", "label"), k=params["k"], weights=params.get("weights", "uniform"))
     if name == "rbf_svm":
-        return fit_rbf_svm(train, C=params["C"], classes_only=classes_only)
-    return mdl.fit_spark_model(name, params, train, scale, one_task=classes_only)
+        return fit_rbf_svm(train, C=params["C"])
+    return mdl.fit_spark_model(name, params, train, scale)
 
 
 # Rough relative cost of one fit, used to start the longest fits first.
@@ -144,48 +148,55 @@ def cross_validate(
     scale: bool = False,
     rebalance=None,
     models: list[str] | None = None,
-    parallelism: int = 8,
     seed: int = 42,
+    rows: int = ROWS,
 ) -> DataFrame:
     """(model, fold, accuracy): each fold's model trains on the other folds.
 
     ``scale`` standardizes inside each training fold (statistics of the fold's
     training rows only, applied to its held-out rows); ``rebalance`` (a
     function of a training-fold table) balances classes inside that fold only,
-    so no synthetic row ever crosses into its held-out fold.  Each fold's
-    tables are prepared once and shared by every model; fits run from a thread
-    pool, longest first."""
-    folded = stratified_folds(train, k, shuffle=shuffle, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
-    specs = mdl.PRESETS[preset]
+    so no synthetic row ever crosses into its held-out fold.  All fits run in
+    one job, each as one task on at most about ``rows`` rows; every held-out row
+    is predicted, in blocks that each meet the fitted model."""
+    spark, specs = train.sparkSession, mdl.PRESETS[preset]
     names = models or list(specs)
-
-    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
-        fit_rows = folded.where(F.col("fold") != fold).drop("fold")
-        held = folded.where(F.col("fold") == fold).drop("fold")
-        if scale:
-            width = len(fit_rows.select("features").first()["features"])
-            means, stds = mdl.feature_stats(fit_rows, width)
-            fit_rows = mdl.scale_features(fit_rows, means, stds)
-            held = mdl.scale_features(held, means, stds)
-        if rebalance is not None:
-            fit_rows = rebalance(fit_rows)
-        return fit_rows.persist(StorageLevel.MEMORY_AND_DISK), held.persist(StorageLevel.MEMORY_AND_DISK)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
-        tables = list(pool.map(prepare, range(k)))
-
-    def one(name: str, fold: int):
-        fit_rows, held = tables[fold]
-        fitted = fit_model(name, specs[name], fit_rows, scale=False, classes_only=True)
-        scored = fitted.score(held)
-        row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).collect()[0]
-        return name, fold, float(row["accuracy"]) if row["accuracy"] is not None else None
-
-    jobs = sorted(((name, f) for name in names for f in range(k)), key=lambda j: -FIT_COST.get(j[0], 1))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda a: one(*a), jobs))
-    for fit_rows, held in tables:
-        fit_rows.unpersist()
-        held.unpersist()
-    folded.unpersist()
-    return train.sparkSession.createDataFrame(results, "model string, fold int, accuracy double")
+    fits = len(names) * k
+    folded = materialize(stratified_folds(train.select("id", "features", "label"), k, shuffle=shuffle, seed=seed), run_folder(spark, "folds"))
+    if rebalance is None:
+        others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
+        learned = folded.select(F.explode(others).alias("fold"), "id", "features", "label")
+    else:
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            parts = list(pool.map(lambda f: rebalance(folded.where(F.col("fold") != f).drop("fold")).withColumn("fold", F.lit(f)), range(k)))
+        learned = materialize(reduce(DataFrame.unionByName, parts), run_folder(spark, "balanced-folds"))
+    largest = learned.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
+    # fit number: the model's place in names times k, plus the fold
+    each_model = F.explode(F.sequence(F.col("fold"), F.lit(fits - 1), F.lit(k))).alias("fit")
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part, number = part.sort_values("id"), int(part["fit"].iat[0])
+        x, y = np.stack(part["features"].to_numpy()), part["label"].to_numpy(np.float64)
+        mean, std = (x.mean(axis=0), x.std(axis=0)) if scale else (0.0, np.ones(x.shape[1]))
+        std = np.where(std > 0, std, 1.0)
+        name = names[number // k]
+        return pd.DataFrame({"fit": [number], "fitted": [pickle.dumps((mean, std, fit_classes(name, specs[name], (x - mean) / std, y)))]})
+
+    def predict(held: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if held.empty or fitted.empty:
+            return pd.DataFrame({"fit": [], "right": [], "rows": []})
+        mean, std, model = pickle.loads(fitted["fitted"].iat[0])
+        found = model.classes((np.stack(held["features"].to_numpy()) - mean) / std)
+        return pd.DataFrame({"fit": [fitted["fit"].iat[0]], "right": [int((found == held["label"].to_numpy()).sum())], "rows": [len(held)]})
+
+    tasks = at_most(learned, rows, largest).select(each_model, "id", "features", "label").repartitionById(fits, F.col("fit"))
+    fitted = materialize(tasks.groupBy("fit").applyInPandas(fit, "fit int, fitted binary"), run_folder(spark, "fold-fits"))
+    blocks = 1 + folded.count() // (k * HELD_ROWS)
+    held = folded.select(each_model, F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "features", "label")
+    models_in_blocks = fitted.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    keys = ["fit", "block"]
+    met = held.repartition(fits, *keys).groupBy(*keys).cogroup(models_in_blocks.repartition(fits, *keys).groupBy(*keys))
+    right = met.applyInPandas(predict, "fit int, right long, rows long").groupBy("fit").agg((F.sum("right") / F.sum("rows")).alias("accuracy"))
+    # one row for each model and fold
+    results = [(names[r["fit"] // k], r["fit"] % k, r["accuracy"]) for r in right.collect()]
+    return spark.createDataFrame(results, "model string, fold int, accuracy double")
