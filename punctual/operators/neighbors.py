@@ -18,6 +18,7 @@ on Arrow batches, and only each query's k best candidates leave the task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,51 +36,32 @@ def _squared_distance(a, b):
     return F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _block_top_k(k: int, exclude_self: bool, chunk: int = 32):
+def _in_chunks(x: np.ndarray, y: np.ndarray, chunk: int = 32) -> Iterator[tuple[int, np.ndarray]]:
+    """Squared distances of every row of ``x`` to all of ``y``, for a few rows at a time, with the first one's place."""
+    for start in range(0, len(x), chunk):
+        yield start, ((x[start : start + chunk, None, :] - y[None, :, :]) ** 2).sum(axis=2)
+
+
+def _block_top_k(k: int, exclude_self: bool):
     """The per-group kernel: exact top-k of each query among one block of references."""
 
     def kernel(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
-        if len(queries) == 0 or len(refs) == 0:
-            return pd.DataFrame({"qid": [], "rid": [], "rlabel": [], "dist": []})
-        r_x = np.stack(refs["features"].to_numpy()).astype(np.float64)
-        r_id = refs["rid"].to_numpy(dtype=np.int64)
-        r_lab = refs["rlabel"].to_numpy()
-        q_x = np.stack(queries["features"].to_numpy()).astype(np.float64)
-        q_id = queries["qid"].to_numpy(dtype=np.int64)
-        out_q, out_r, out_l, out_d = [], [], [], []
-        for s in range(0, len(q_id), chunk):
-            qx = q_x[s : s + chunk]
-            d2 = ((qx[:, None, :] - r_x[None, :, :]) ** 2).sum(axis=2)
-            for i in range(len(qx)):
-                row = d2[i]
-                qi = q_id[s + i]
-                valid = np.ones(len(r_id), dtype=bool)
-                if exclude_self:
-                    valid &= r_id != qi
-                idx = np.nonzero(valid)[0]
-                if len(idx) == 0:
-                    continue
-                vals = row[idx]
-                if len(idx) > k:
-                    cut = np.partition(vals, k - 1)[k - 1]
-                    keep = vals <= cut
-                    idx, vals = idx[keep], vals[keep]
-                order = np.lexsort((r_id[idx], vals))[:k]
-                sel = idx[order]
-                out_q.append(np.full(len(sel), qi, dtype=np.int64))
-                out_r.append(r_id[sel])
-                out_l.append(r_lab[sel])
-                out_d.append(np.sqrt(vals[order]))
-        if not out_q:
+        if queries.empty or refs.empty:
             return pd.DataFrame({"qid": [], "rid": [], "rlabel": [], "dist": []})
-        return pd.DataFrame(
-            {
-                "qid": np.concatenate(out_q),
-                "rid": np.concatenate(out_r),
-                "rlabel": np.concatenate(out_l).astype("int32"),
-                "dist": np.concatenate(out_d),
-            }
-        )
+        rid, qid, label = refs["rid"].to_numpy(np.int64), queries["qid"].to_numpy(np.int64), refs["rlabel"].to_numpy()
+        out = []
+        for start, squares in _in_chunks(np.stack(queries["features"].to_numpy()), np.stack(refs["features"].to_numpy())):
+            ids = qid[start : start + len(squares)]
+            allowed = rid != ids[:, None] if exclude_self else np.ones(squares.shape, bool)
+            squares = np.where(allowed, squares, np.inf)
+            last = min(k, len(rid)) - 1
+            query, ref = np.nonzero(allowed & (squares <= np.partition(squares, last, axis=1)[:, last, None]))
+            order = np.lexsort((rid[ref], squares[query, ref], query))
+            query, ref = query[order], ref[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            query, ref = query[best], ref[best]
+            out.append(pd.DataFrame({"qid": ids[query], "rid": rid[ref], "rlabel": label[ref], "dist": np.sqrt(squares[query, ref])}))
+        return pd.concat(out)
 
     return kernel
 
@@ -129,42 +111,34 @@ class CellIndex:
         )
         self.refs = refs_cells.select("cell", "sub", "rid", "features", "rlabel").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def plan_probes(self, queries: DataFrame, first_rows: int) -> DataFrame:
-        """qid, features, first (cells searched first), rest (other cells with lower bounds).
+    def probes(self, queries: DataFrame, first_rows: int, within: str | None = None) -> DataFrame:
+        """(qid, features, cell, subs): the cells that each query searches first, which are its nearest ones that
+        together hold ``first_rows`` rows.
 
-        For each query, cells are ordered by centroid distance; ``first`` takes
-        them until they hold ``first_rows`` rows; every other cell carries the
-        bound dist(q, centroid) - radius below which it could hold a closer row.
-        """
-        centers, radius, count, subs = self.centers, self.radius, self.count, self.subs
-        populated = np.nonzero(count > 0)[0]
+        With ``within``, a column of distances, these are instead all other cells that could hold a row so near:
+        those where dist(q, centroid) - radius doesn't exceed it."""
+        populated = np.nonzero(self.count > 0)[0]
+        centers, radius, count, subs = (part[populated] for part in (self.centers, self.radius, self.count, self.subs))
 
-        def plan(batches):
-            for pdf in batches:
-                if len(pdf) == 0:
+        def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if batch.empty:
                     continue
-                x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-                cd = np.sqrt(((x[:, None, :] - centers[None, populated, :]) ** 2).sum(axis=2))
-                firsts, rests = [], []
-                for i in range(len(x)):
-                    order = populated[np.lexsort((populated, cd[i]))]
-                    dist = np.sqrt(((x[i] - centers[order]) ** 2).sum(axis=1))
-                    covered = np.concatenate([[0], np.cumsum(count[order])[:-1]])
-                    take = covered < first_rows
-                    firsts.append([{"cell": int(c), "subs": int(subs[c])} for c in order[take]])
-                    rests.append(
-                        [
-                            {"cell": int(c), "subs": int(subs[c]), "lb": float(d - radius[c])}
-                            for c, d in zip(order[~take], dist[~take])
-                        ]
+                for start, squares in _in_chunks(np.stack(batch["features"].to_numpy()), centers):
+                    part = batch.iloc[start : start + len(squares)]
+                    order = squares.argsort(axis=1, kind="stable")
+                    held = count[order]
+                    chosen = np.zeros(squares.shape, bool)
+                    np.put_along_axis(chosen, order, held.cumsum(axis=1) - held < first_rows, axis=1)
+                    if within:
+                        chosen = ~chosen & (np.sqrt(squares) - radius <= part[within].to_numpy()[:, None])
+                    query, cell = np.nonzero(chosen)
+                    yield pd.DataFrame(
+                        {"qid": part["qid"].to_numpy()[query], "features": part["features"].to_numpy()[query], "cell": populated[cell], "subs": subs[cell]}
                     )
-                yield pd.DataFrame({"qid": pdf["qid"].to_numpy(), "features": pdf["features"], "first": firsts, "rest": rests})
 
-        schema = (
-            "qid long, features array<double>, first array<struct<cell:int,subs:int>>, "
-            "rest array<struct<cell:int,subs:int,lb:double>>"
-        )
-        return queries.select(F.col("qid").cast("long"), "features").mapInPandas(plan, schema)
+        columns = [F.col("qid").cast("long"), "features"] + ([within] if within else [])
+        return queries.select(*columns).mapInPandas(plan, "qid long, features array<double>, cell int, subs int")
 
     def search(self, probes: DataFrame, k: int, exclude_self: bool, query_block: int = 1024) -> DataFrame:
         """Top-k candidates of each query among its probed cells.
@@ -215,19 +189,14 @@ def knn_search(
     index = CellIndex(refs, cells=cells, block_rows=block_rows, seed=seed)
     need = k + (1 if exclude_self else 0)
     first_rows = max(need, min_probe_rows or need)
-    planned = index.plan_probes(queries, first_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    first = planned.select("qid", "features", F.explode("first").alias("_c")).select("qid", "features", "_c.cell", "_c.subs")
-    cand1 = _best_k(index.search(first, k, exclude_self), k).persist(StorageLevel.MEMORY_AND_DISK)
+    cand1 = _best_k(index.search(index.probes(queries, first_rows), k, exclude_self), k)
     if not exact:
         return cand1.select("qid", "rid", "rlabel", "dist", "rank")
+    cand1 = cand1.persist(StorageLevel.MEMORY_AND_DISK)
     kth = cand1.groupBy("qid").agg(F.max("dist").alias("_dk"), F.count(F.lit(1)).alias("_found"))
     bound = F.when(F.coalesce(F.col("_found"), F.lit(0)) < k, F.lit(float("inf"))).otherwise(F.col("_dk"))
     slack = bound * F.lit(1.0 + 1e-9) + F.lit(1e-9)
-    second = (
-        planned.join(kth, on="qid", how="left")
-        .select("qid", "features", F.explode(F.filter("rest", lambda c: c["lb"] <= slack)).alias("_c"))
-        .select("qid", "features", "_c.cell", "_c.subs")
-    )
+    second = index.probes(queries.join(kth, on="qid", how="left").withColumn("_within", slack), first_rows, "_within")
     cand2 = index.search(second, k, exclude_self)
     return _best_k(cand1.select("qid", "rid", "rlabel", "dist").unionByName(cand2), k).select("qid", "rid", "rlabel", "dist", "rank")
 
