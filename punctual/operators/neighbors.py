@@ -133,12 +133,15 @@ class CellIndex:
                     if within:
                         chosen = ~chosen & (np.sqrt(squares) - radius <= part[within].to_numpy()[:, None])
                     query, cell = np.nonzero(chosen)
+                    ends = np.searchsorted(query, np.arange(1, len(part)))
                     yield pd.DataFrame(
-                        {"qid": part["qid"].to_numpy()[query], "features": part["features"].to_numpy()[query], "cell": populated[cell], "subs": subs[cell]}
+                        {"qid": part["qid"], "features": part["features"], "cell": np.split(populated[cell], ends), "subs": np.split(subs[cell], ends)}
                     )
 
         columns = [F.col("qid").cast("long"), "features"] + ([within] if within else [])
-        return queries.select(*columns).mapInPandas(plan, "qid long, features array<double>, cell int, subs int")
+        planned = queries.select(*columns).mapInPandas(plan, "qid long, features array<double>, cell array<int>, subs array<int>")
+        planned = planned.persist(StorageLevel.MEMORY_AND_DISK)
+        return planned.select("qid", "features", F.inline(F.arrays_zip("cell", "subs")))
 
     def search(self, probes: DataFrame, k: int, exclude_self: bool, query_block: int = 1024) -> DataFrame:
         """Top-k candidates of each query among its probed cells.
