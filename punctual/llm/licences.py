@@ -88,9 +88,22 @@ KNOWN = (
 )
 
 
+# A line that says whose the text is: the word or sign, then a sign, a year (or the place for one) or a name.  Lines of a
+# licence can begin with "copyright holders", or with "(c)" as the third item of a list; they stay.
+NOT_A_NAME = (
+    "and|grants?|holders?|infringements?|interests?|in|is|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permissions?"
+    "|protection|related|rights?|similar|statements?|status|treaty|treaties"
+)
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright)[^\p{L}\p{N}\n]*(?:(?i:\(c\))|[©\d<\[{])"
+    rf"|(?:Copyright|COPYRIGHT):? +(?:by +)?(?!(?i:{NOT_A_NAME})\b)\p{{L}}"
+    r"|(?i:\(c\)) *(?:(?i:copyright)|[\d<\[{])|©)[^\n]*(?:\n|$)"
+)
+
+
 def canonical(text: Column) -> Column:
     """The text without case, punctuation, copyright lines and differences of spelling; words have one space between."""
-    plain = F.regexp_replace(text, r"(?im)^\W*(?:copyright\b|\(c\)|©)[^\n]*(?:\n|$)", "")
+    plain = F.regexp_replace(text, COPYRIGHT_LINE, "")
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
 
     def spelled(words: Column) -> Column:
