@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.common import let
+from punctual.llm.licence_digests import WHOLE_TEXTS
 
 # Spellings that licence texts use for the same word, each with the form kept here.
 SPELLINGS = {
@@ -34,6 +35,9 @@ SPELLINGS = {
     "cc by": "creative commons attribution",
     "gnu gpl": "gnu general public license",
     "version": "v",
+    "copyright owner": "copyright holder",
+    "copyright owners": "copyright holders",
+    "https": "http",
 }
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -67,7 +71,8 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-# SPDX identifier, and a text that grants the licence: its own text or a usual notice.
+# SPDX identifier, and a text that grants the licence: its own text or a usual notice.  Longer licences are known by the
+# digests in WHOLE_TEXTS.
 KNOWN = (
     ("MIT", MIT),
     ("MIT", "MIT License\n\n" + MIT),
@@ -88,7 +93,8 @@ KNOWN = (
 )
 
 
-# A line that says whose the text is: the word or sign, then a sign, a year (or the place for one) or a name.  Lines of a
+# A line that says whose the text is: the word or sign, then a sign, a year (or the place for one) or a name; or that all
+# rights are reserved.  Lines of a
 # licence can begin with "copyright holders", or with "(c)" as the third item of a list; they stay.
 NOT_A_NAME = (
     "and|grants?|holders?|infringements?|interests?|in|is|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permissions?"
@@ -97,7 +103,7 @@ NOT_A_NAME = (
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright)[^\p{L}\p{N}\n]*(?:(?i:\(c\))|[©\d<\[{])"
     rf"|(?:Copyright|COPYRIGHT):? +(?:by +)?(?!(?i:{NOT_A_NAME})\b)\p{{L}}"
-    r"|(?i:\(c\)) *(?:(?i:copyright)|[\d<\[{])|©)[^\n]*(?:\n|$)"
+    r"|(?i:\(c\)) *(?:(?i:copyright)|[\d<\[{])|©|(?i:all rights reserved)(?=[^\p{L}\p{N}\n]*(?:\n|$)))[^\n]*(?:\n|$)"
 )
 
 
@@ -126,7 +132,8 @@ def scan(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFra
     the whole text.  A null text counts as empty, which is no licence.  Repeated
     rows get equal results."""
     texts = docs.sparkSession.createDataFrame(list(known), "spdx string, text string")
-    digests = texts.select(digest(F.col("text")).alias("digest"), F.col("spdx").alias("licence")).dropDuplicates(["digest"])
+    whole = docs.sparkSession.createDataFrame(list(WHOLE_TEXTS), "licence string, digest string")
+    digests = texts.select(digest(F.col("text")).alias("digest"), F.col("spdx").alias("licence")).unionByName(whole).dropDuplicates(["digest"])
     names = F.create_map(*[F.lit(x) for r in digests.collect() for x in (r["digest"], r["licence"])])
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x != "")
