@@ -1,20 +1,26 @@
-"""Remove passages that repeat across a corpus, by windows of three lines.
+"""Remove passages that repeat across a corpus, by windows of three units.
 
-Every three consecutive lines of a document make a window; windows overlap.  A
+A line of up to 16 words is one unit.  A longer line is cut into units of at
+most 16 words: at the first sentence end after 8 words, else after 9 words.  So
+a passage of over 50 words that begins with its line holds three whole units,
+however few lines it stands on; within a line, units fall into step at the first
+end of a sentence of 8 words or more.
+
+Every three consecutive units of a document make a window; windows overlap.  A
 window that occurs again anywhere later in the corpus (in order of doc_id, then
-place in the text) marks its lines there, and the marked stretches are merged
-and removed.  The first occurrence stays, so each line that goes is still found
-in an earlier place.
+place in the text) marks its units there, and the marked stretches are merged
+and removed.  The first occurrence stays, so all that goes is still found in an
+earlier place.
 
-Lines are compared without white space at their ends.  Blank lines make no
+Units are compared without white space at their ends.  Blank lines make no
 windows of their own and go only when they lie inside a removed stretch.
-Documents with fewer than three lines that aren't blank never change.
+Documents with fewer than three units that aren't blank never change.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.common import keep, let, text_key
@@ -22,25 +28,37 @@ from punctual.llm.common import keep, let, text_key
 EDGES = " \t\r"
 
 
+# Scripts without spaces between words: two characters count as a word there.
+DENSE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+WORD = rf"\s*+(?:[^\s{DENSE}]{{1,40}}+|[{DENSE}]{{1,2}}+)"
+END = r"""(?:(?<=[.!?…]["')\]”’]?)(?=\s)|(?<=[。！？])|(?=\s*+\z))"""
+UNIT = rf"\A(?:{WORD}){{0,16}}+\s*+\z|(?:(?:{WORD}){{8,16}}?{END}|(?:{WORD}){{1,9}}+)(?:\s++\z)?+"
+
+
+def units(text: Column) -> Column:
+    """For each line of the text its units, which together are the line."""
+    return F.transform(F.split(text, "\n", -1), lambda line: F.regexp_extract_all(line, F.lit(UNIT), F.lit(0)))
+
+
 def windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, first, last, h1, h2): each window's line positions and its 128-bit hash."""
-    lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(F.trim(x, F.lit(EDGES)).alias("line"), i.alias("at")))
+    """(doc_id, key, first, last, h1, h2): each window's first and last unit and its 128-bit hash."""
+    parts = F.transform(F.flatten(units(F.col("text"))), lambda x, i: F.struct(F.trim(x, F.lit(EDGES)).alias("part"), i.alias("at")))
     three = lambda full: F.transform(
         F.slice(full, F.lit(1), F.greatest(F.size(full) - 2, F.lit(0))),
         lambda x, i: F.struct(
             x["at"].alias("first"),
             F.get(full, i + 2)["at"].alias("last"),
-            F.xxhash64(x["line"], F.get(full, i + 1)["line"], F.get(full, i + 2)["line"]).alias("h1"),
-            F.xxhash64(F.get(full, i + 2)["line"], x["line"], F.get(full, i + 1)["line"], F.lit(3)).alias("h2"),
+            F.xxhash64(x["part"], F.get(full, i + 1)["part"], F.get(full, i + 2)["part"]).alias("h1"),
+            F.xxhash64(F.get(full, i + 2)["part"], x["part"], F.get(full, i + 1)["part"], F.lit(3)).alias("h2"),
         ),
     )
-    found = let(F.filter(lines, lambda x: x["line"] != ""), three)
+    found = let(F.filter(parts, lambda x: x["part"] != ""), three)
     return docs.where("text is not null").select("doc_id", text_key(F.col("text")).alias("key"), F.inline(found))
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, stretches): for each document the (first, last) lines of windows seen earlier in the corpus."""
-    all_windows = keep(windows(docs), "line-windows")
+    """(doc_id, key, stretches): for each document the (first, last) units of windows seen earlier in the corpus."""
+    all_windows = keep(windows(docs), "windows")
     place = F.struct("doc_id", "key", "first")
     earliest = (
         all_windows.groupBy("h1", "h2")
@@ -56,25 +74,34 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     )
 
 
-def without(text: str, stretches) -> tuple[str, int]:
-    """The text without the lines of the merged stretches, and how many lines went."""
-    lines, kept, at = text.split("\n"), [], 0
-    for first, last in sorted((s["first"], s["last"]) for s in stretches):
-        kept += lines[at:first]
-        at = max(at, last + 1)
-    kept += lines[at:]
-    return "\n".join(kept), len(lines) - len(kept)
+def without(lines, stretches) -> tuple[str, int]:
+    """The text without the units of the merged stretches, and how many lines lost something."""
+    gone = set()
+    for s in stretches:
+        gone.update(range(s["first"], s["last"] + 1))
+    text, touched, at = [], 0, 0
+    for line in lines:
+        kept = [part for i, part in enumerate(line, at) if i not in gone]
+        if len(kept) < len(line):
+            touched += 1
+            if kept and at in gone:
+                kept[0] = kept[0].lstrip(EDGES)
+        if kept:
+            text.append("".join(kept))
+        at += len(line)
+    return "\n".join(text), touched
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
-    """(row, text, removed): every row of ``docs``, whole, its text without repeated passages, and the lines removed.
+    """(row, text, removed): every row of ``docs``, whole, its text without repeated passages, and how many lines
+    went (``removed``), wholly or in part.
 
     Null texts stay null.  Rows that repeat both doc_id and text are one
     document delivered twice and get the same result."""
 
     @F.pandas_udf("text string, removed long")
-    def cut(texts: pd.Series, stretches: pd.Series) -> pd.DataFrame:
-        done = [(None, 0) if s is None else without(t, s) for t, s in zip(texts, stretches)]
+    def cut(lines: pd.Series, stretches: pd.Series) -> pd.DataFrame:
+        done = [(None, 0) if s is None else without(x, s) for x, s in zip(lines, stretches)]
         return pd.DataFrame(done, columns=["text", "removed"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("text_key"))
@@ -82,6 +109,6 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     same = rows["text_key"].eqNullSafe(found["key"]) & rows["id"].eqNullSafe(found["doc_id"])
     return (
         rows.join(found, same, "left")
-        .withColumn("cut", cut(F.when(F.col("stretches").isNotNull(), F.col("row.text")), "stretches"))
+        .withColumn("cut", cut(F.when(F.col("stretches").isNotNull(), units(F.col("row.text"))), "stretches"))
         .select("row", F.coalesce("cut.text", "row.text").alias("text"), F.col("cut.removed").alias("removed"))
     )
