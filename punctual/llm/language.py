@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -103,13 +103,13 @@ class ContextTrees:
                 total += n[~known] @ self._bits(keys[~known], self.order)
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language, and its probability if all languages are equally likely beforehand."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The language, its probability if all languages are equally likely beforehand, and the bits it needs."""
         if text is None or not LETTER.search(text) or not self.languages:
-            return "und", 0.0
+            return "und", 0.0, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()), float(bits[best])
 
 
 def fit(docs: DataFrame, per_language: int = 600, longest: int = 20_000, order: int = 3) -> ContextTrees:
@@ -147,14 +147,37 @@ def fit(docs: DataFrame, per_language: int = 600, longest: int = 20_000, order:
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """(row, lang_pred, score): every row of ``docs``, whole, with its predicted language.
+    """(row, lang_pred, score, bits): every row of ``docs``, whole, with its predicted language.
 
-    A text that is null or has no letter gets ``und`` and score 0."""
+    ``score`` compares the known languages with each other only; ``bits`` is the
+    text's code length in the predicted one, which tells whether it is written
+    in that language at all.  A text that is null or has no letter gets ``und``
+    and score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, bits double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([shared.value.predict(t) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([shared.value.predict(t) for t in batch], columns=["lang_pred", "score", "bits"])
 
     return docs.select(F.struct("*").alias("row"), predict("text").alias("found")).select("row", "found.*")
+
+
+def usual_bits(docs: DataFrame, trees: ContextTrees) -> dict[str, float]:
+    """For each language, the bits per byte that 99 of 100 labelled texts stay under.
+
+    ``docs`` should hold none of the texts that ``trees`` learned from, which need fewer bits than others."""
+    found = identify(docs.where("text is not null and lang is not null"), trees).where("row.lang = lang_pred")
+    rate = F.col("bits") / F.octet_length("row.text")
+    return {r["lang_pred"]: r["most"] for r in found.groupBy("lang_pred").agg(F.percentile_approx(rate, 0.99).alias("most")).collect()}
+
+
+def is_written_in(usual: dict[str, float], slack: float = 2, free: float = 256) -> Column:
+    """Whether a row of ``identify`` needs no more bits than texts in its predicted language do.
+
+    A text may need ``slack`` times the usual bits, and ``free`` bits besides, so that a number or a key in a short
+    text does no harm.  Where nothing is known of a language's usual bits, its texts pass."""
+    most = F.lit(None).cast("double")
+    for name, bits in usual.items():
+        most = F.when(F.col("lang_pred") == name, bits).otherwise(most)
+    return F.coalesce(F.col("bits") <= slack * most * F.octet_length("row.text") + free, F.lit(True))
