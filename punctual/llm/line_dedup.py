@@ -28,8 +28,8 @@ from punctual.llm.common import keep, let, text_key
 EDGES = " \t\r"
 
 
-# Scripts without spaces between words: two characters count as a word there.
-DENSE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+# Scripts without spaces between words (Thai, Lao, Khmer, Japanese, Chinese): two characters count as a word there.
+DENSE = r"฀-໿ក-៿぀-ヿ㐀-鿿\x{20000}-\x{3FFFF}"
 WORD = rf"\s*+(?:[^\s{DENSE}]{{1,40}}+|[{DENSE}]{{1,2}}+)"
 END = r"""(?:(?<=[.!?…]["')\]”’]?)(?=\s)|(?<=[。！？])|(?=\s*+\z))"""
 UNIT = rf"\A(?:{WORD}){{0,16}}+\s*+\z|(?:(?:{WORD}){{8,16}}?{END}|(?:{WORD}){{1,9}}+)(?:\s++\z)?+"
