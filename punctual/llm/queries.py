@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import forest, grid_dedup, language, licences, line_dedup, packing, pieces, secret_scan, simhash, warc
+from punctual.llm import forest, grid_dedup, language, licences, line_dedup, main_text, packing, pieces, ranked_search, secret_scan, simhash, warc
 from punctual.llm.common import table
 
 
@@ -79,3 +79,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are a known licence, and which hold the notice of one."""
     return licences.scan(table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract(table(spark, folder, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
