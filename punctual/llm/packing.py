@@ -16,12 +16,10 @@ is that of best-fit decreasing.
 from __future__ import annotations
 
 import os
-from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from sys import byteorder
 
 import numpy as np
 import pandas as pd
@@ -45,9 +43,9 @@ class CachedEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {"": b""}
-        self.words: dict[str, bytes] = {}
+        # Texts that hold one of these, such as an end-of-text mark, go through the tokenizer as a whole.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {"": b""}
         # Whether plain words become lower case, and a comma or full stop after them stands apart.
         self.plain = self._pieces("Ab.") == ["ab", "."] and self._pieces("zY,") == ["zy", ","]
 
@@ -57,27 +55,25 @@ class CachedEncoder:
 
     def _part(self, part: str) -> bytes:
         body = part[:-1] if part[-1] in ".," else part
-        if self.plain and body.isascii() and body.isalpha():
-            words = [body.lower()] if body is part else [body.lower(), part[-1]]
+        if not (self.plain and body.isascii() and body.isalpha()):
+            ids = b"".join(map(self._word, self._pieces(part)))
+        elif part.islower() and body is part:
+            ids = self._word(part)
         else:
-            words = self._pieces(part)
-        known = self.words
-        ids = b"".join([known[w] if w in known else self._word(w) for w in words])
-        if len(part) <= WORD and len(self.parts) < CACHED:
-            self.parts[part] = ids
+            word = body.lower()
+            ids = (self.known[word] if word in self.known else self._part(word)) + (b"" if body is part else self._word(part[-1]))
+        if len(part) <= WORD and len(self.known) < CACHED:
+            self.known[part] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)])
-        if byteorder == "big":
-            ids.byteswap()
-        if len(word) <= WORD and len(self.words) < CACHED:
-            self.words[word] = ids.tobytes()
-        return ids.tobytes()
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        known = self.parts
+        if any(mark in text for mark in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        known = self.known
         return b"".join([known[p] if p in known else self._part(p) for p in text.replace("\n", " ").split(" ")])
 
 
@@ -141,7 +137,10 @@ def best_fit(counts: dict[int, int], size: int) -> Counter[Pattern]:
                     room[free][pattern] = many - full - bool(rest)
                 used[free] = bool(room[free])
             free = used.find(1, length)
-    return sum(room, Counter())
+    found: Counter[Pattern] = Counter()
+    for some in room:
+        found.update(some)
+    return found
 
 
 def least_sequences(counts: dict[int, int], size: int) -> int:
@@ -157,7 +156,7 @@ def least_sequences(counts: dict[int, int], size: int) -> int:
     return int(many[size] - many[half] + more.max())
 
 
-def fillings(left: dict[int, int], lengths: list[int], room: int, most: int = 16) -> list[Pattern]:
+def fillings(left: dict[int, int], lengths: list[int], room: int, most: int = 64) -> list[Pattern]:
     """Undominated ways to fill ``room`` with pieces that are left, least waste first: nothing else fits in, and no
     longer piece fits in place of one that is there.  ``lengths`` are those left, ascending."""
     found: list[Pattern] = []
@@ -169,7 +168,7 @@ def fillings(left: dict[int, int], lengths: list[int], room: int, most: int = 16
             if not any(left[n] > chosen.count(n) for some in longer for n in some):
                 found.append(chosen)
             return
-        for k in range(top - 1, max(top - 4, -1), -1):
+        for k in range(top - 1, max(top - 9, -1), -1):
             if len(found) < most:
                 many = min(left[lengths[k]], free // lengths[k])
                 grow(k, chosen + (lengths[k],) * many, free - many * lengths[k])
@@ -181,20 +180,33 @@ def fillings(left: dict[int, int], lengths: list[int], room: int, most: int = 16
 def plan(counts: dict[int, int], size: int, effort: int = 4000) -> Counter[Pattern]:
     """Patterns with their number of sequences, for ``counts`` pieces of each length.
 
-    The search ends when a packing reaches the lower bound, or after ``effort``
-    steps; the best packing found holds every piece either way."""
+    Where the filling with the least waste isn't the right one, that is as likely early as late.  So the first pass
+    follows those fillings only, the next may turn from them once, the next twice, and each turns as early as it can.
+    The search ends when a packing reaches the lower bound, or after ``effort`` steps; the best packing found holds every
+    piece either way."""
     best, least = best_fit(counts, size), least_sequences(counts, size)
     total = sum(n * many for n, many in counts.items())
+    turns = 0
+    while counts and effort > 0 and best.total() > least:
+        best, effort = _complete(counts, size, total, best, least, turns, effort)
+        turns += 1
+    return best
+
+
+def _complete(
+    counts: dict[int, int], size: int, total: int, best: Counter[Pattern], least: int, turns: int, effort: int
+) -> tuple[Counter[Pattern], int]:
+    """The best packing after a pass that turns from the least wasteful filling at most ``turns`` times, and the steps left."""
     left, lengths, done, waste = dict(counts), sorted(counts), [], 0
 
-    def options() -> Iterator[tuple[Pattern, int]]:
+    def options(turns: int) -> Iterator[tuple[Pattern, int, int]]:
         longest = lengths[-1]
         left[longest] -= 1
-        ways = fillings(left, lengths if left[longest] else lengths[:-1], size - longest)
+        ways = fillings(left, lengths if left[longest] else lengths[:-1], size - longest) or [()]
         left[longest] += 1
-        for filling in ways[:3] or [()]:
-            pattern = (longest, *filling)
-            yield pattern, min(left[n] // k for n, k in Counter(pattern).items())
+        for k in [*range(1, min(len(ways), 4) if turns else 1), 0]:
+            pattern = (longest, *ways[k])
+            yield pattern, min(left[n] // m for n, m in Counter(pattern).items()), turns - bool(k)
 
     def change(pattern: Pattern, many: int) -> None:
         for n, k in Counter(pattern).items():
@@ -204,10 +216,10 @@ def plan(counts: dict[int, int], size: int, effort: int = 4000) -> Counter[Patte
             if not left[n]:
                 del lengths[bisect_left(lengths, n)]
 
-    trail = [options()] if lengths else []
+    trail = [options(turns)]
     while trail and effort and best.total() > least:
         effort -= 1
-        pattern, many = next(trail[-1], ((), 0))
+        pattern, many, more = next(trail[-1], ((), 0, 0))
         if not many:
             trail.pop()
             if done:
@@ -225,8 +237,8 @@ def plan(counts: dict[int, int], size: int, effort: int = 4000) -> Counter[Patte
             best = Counter()
             for pattern, many in done:
                 best[pattern] += many
-        trail.append(options() if lengths else iter(()))
-    return best
+        trail.append(options(more) if lengths else iter(()))
+    return best, effort
 
 
 def places(patterns: Counter[Pattern]) -> pd.DataFrame:
