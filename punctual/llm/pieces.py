@@ -17,12 +17,14 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARK = "▁"
-CACHED, WORD = 600_000, 40
+CACHED, WORD = 400_000, 40
 
 
 class Trie:
@@ -162,3 +164,21 @@ def decode(ids: Column, model: str) -> Column:
             yield pd.Series([None if x is None else vocabulary(model).decode(np.asarray(x)) for x in batch], dtype=object)
 
     return texts(ids)
+
+
+def encode_and_check(df: DataFrame, text: str, model: str) -> DataFrame:
+    """``df`` with its column ``text`` replaced by ``ids`` and ``round_trip``: whether the ids give exactly that text back.
+
+    Both steps run in one worker, which holds the vocabulary once.  A null text has null ids, which give null back."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, texts = vocabulary(model), batch.column(text).to_pylist()
+            ids = [None if t is None else words.encode(t) for t in texts]
+            same = [t is None or words.decode(i) == t for t, i in zip(texts, ids)]
+            kept = [batch.column(c) for c in others]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.list_(pa.int32())), pa.array(same)], [*others, "ids", "round_trip"])
+
+    others = [c for c in df.columns if c != text]
+    schema = T.StructType([df.schema[c] for c in others]).add("ids", "array<int>").add("round_trip", "boolean")
+    return df.mapInArrow(code, schema)

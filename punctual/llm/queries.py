@@ -57,11 +57,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as vocabulary pieces, and whether decoding gives its text back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = table(spark, folder, "documents")
-    coded = docs.select("doc_id", "text", pieces.encode(docs, "text", model).alias("ids"))
-    return coded.select(
-        "doc_id", F.size("ids").alias("n_pieces"), pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip"), "ids"
-    )
+    found = pieces.encode_and_check(table(spark, folder, "documents").select("doc_id", "text"), "text", model)
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "round_trip", "ids")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
