@@ -19,6 +19,8 @@ Documents with fewer than three units that aren't blank never change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from punctual.llm.common import keep, let, text_key
 
 EDGES = " \t\r"
+COMMON = 1000
 
 
 # Scripts without spaces between words (Thai, Lao, Khmer, Japanese, Chinese): two characters count as a word there.
@@ -56,19 +59,28 @@ def windows(docs: DataFrame) -> DataFrame:
     return docs.where("text is not null").select("doc_id", text_key(F.col("text")).alias("key"), F.inline(found))
 
 
+def _repeats(found: DataFrame, earliest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(doc_id, key, first, last) of those windows of ``found`` that occur earlier."""
+    place = F.struct("doc_id", "key", "first", "last")
+    first = found.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("earliest")).where("n > 1")
+    later = found.join(earliest(first.select("h1", "h2", "earliest")), ["h1", "h2"]).where(place > F.col("earliest"))
+    return later.select("doc_id", "key", "first", "last")
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, stretches): for each document the (first, last) units of windows seen earlier in the corpus."""
+    """(doc_id, key, stretches): for each document the (first, last) units of windows seen earlier in the corpus.
+
+    Windows are dealt to tasks once, by their hash, for both the search of the first occurrence and the comparison with
+    it.  Those that make up a noticeable part of the corpus, ``COMMON`` at most, would crowd one task, so they stay where
+    they are and get their first occurrences sent."""
     all_windows = keep(windows(docs), "windows")
-    place = F.struct("doc_id", "key", "first")
-    earliest = (
-        all_windows.groupBy("h1", "h2")
-        .agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
-        .where("n > 1")
-        .select("h1", "h2", "earliest")
-    )
+    top = all_windows.agg(F.expr(f"approx_top_k(h1, {COMMON}, {16 * COMMON})").alias("top"), F.count("*").alias("n")).first()
+    common = [item["item"] for item in top["top"] or [] if item["count"] * COMMON > top["n"]]
+    is_common = F.col("h1").isin(common)
+    dealt = all_windows.where(~is_common & F.col("h2").isNotNull()).repartition("h1", "h2")
     return (
-        all_windows.join(earliest, ["h1", "h2"])
-        .where(place > F.col("earliest"))
+        _repeats(dealt, lambda first: first)
+        .union(_repeats(all_windows.where(is_common), F.broadcast))
         .groupBy("doc_id", "key")
         .agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
     )
