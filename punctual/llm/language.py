@@ -10,7 +10,6 @@ and the language that codes the text shortest is the prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 1 << 20
 
 
@@ -105,7 +103,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """The language, its probability if all languages are equally likely beforehand, and the bits it needs."""
-        if text is None or not LETTER.search(text) or not self.languages:
+        if text is None or not any(map(str.isalpha, text)) or not self.languages:
             return "und", 0.0, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
@@ -115,17 +113,18 @@ class ContextTrees:
 def fit(docs: DataFrame, per_language: int = 600, longest: int = 20_000, order: int = 3) -> ContextTrees:
     """Learn from ``text`` and ``lang``; rows where either is null teach nothing.
 
-    About ``per_language`` texts of each language, of at most ``longest``
-    characters each, are drawn by a hash of the text; so the statistics have a
-    bounded size whatever the corpus.  Ties between languages go to the first in
-    alphabetical order."""
-    known = docs.where(f"text is not null and lang is not null and length(text) <= {longest}").select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    About ``per_language`` different texts of each language are drawn by a hash of the text, and of longer ones a part of
+    ``longest`` characters from a place that the hash chooses; so the statistics have a bounded size whatever the corpus.
+    Ties between languages go to the first in alphabetical order."""
+    known = docs.where("text is not null and lang is not null").select("lang", "text")
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return ContextTrees([], order, [], [], [], [])
-    share = F.create_map(*[x for name in languages for x in (F.lit(name), F.lit(per_language / sizes[name]))])
+    share = F.create_map(*[x for name in languages for x in (F.lit(name), F.lit(per_language / max(sizes[name], 1)))])
     draw = F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 30)) / (1 << 30)
+    place = F.pmod(F.xxhash64("text", F.lit("part")), F.greatest(F.length("text") - longest, F.lit(0)) + 1).cast("int") + 1
+    part = F.when(F.length("text") > longest, F.substr("text", place, F.lit(longest))).otherwise(F.col("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,6 +134,8 @@ def fit(docs: DataFrame, per_language: int = 600, longest: int = 20_000, order:
 
     counts = (
         known.where(draw < F.element_at(share, F.col("lang")))
+        .select("lang", part.alias("text"))
+        .distinct()
         .mapInPandas(count, "lang string, key long, n long")
         .groupBy("lang", "key")
         .agg(F.sum("n").alias("n"))
