@@ -9,10 +9,16 @@ the second pass searches exactly those cells and no others.  The result is
 the exact k nearest rows, ties in distance broken by the smaller id.
 Approximate search stops after the first pass.
 
-Cells larger than ``block_rows`` are split into sub-blocks, and queries that
-crowd into one cell are split likewise, so one hot cell never lands in one
-task.  Inside a (cell, sub-block) group, distances are computed with numpy
-on Arrow batches, and only each query's k best candidates leave the task.
+The number of cells is bounded, as every task that plans a search holds their
+centres.  So cells that outgrow ``block_rows`` are divided into leaves around
+some of their own rows, and a query visits only the leaves that its distance
+allows.  Leaves stay small however many rows there are; they are a table that
+queries are joined to by cell.
+
+Leaves of many equal rows are still cut into sub-blocks, and queries that crowd
+into one leaf are split likewise, so no hot place lands in one task.  Inside such
+a group, distances are computed with numpy on Arrow batches, and only each
+query's k best candidates leave the task.
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The leaf around a cell's own centre; a small cell is one such leaf.
+WHOLE = -(1 << 63)
 CANDIDATE_SCHEMA = "qid long, rid long, rlabel int, dist double"
 
 
@@ -67,11 +75,11 @@ def _block_top_k(k: int, exclude_self: bool):
 
 
 class CellIndex:
-    """Reference rows grouped into k-means cells, with per-cell radius and sub-blocks.
+    """Reference rows grouped into k-means cells, and within large cells into leaves.
 
-    Cell statistics (centroid, radius, row count, sub-block count) are bounded
-    by the cell count, at most ``max_cells``, and are held on the driver and
-    shipped with the probe-planning function; the rows stay distributed.
+    Cell statistics (centroid, radius, row count) are bounded by the cell count,
+    at most ``max_cells``, and are held on the driver and shipped with the
+    probe-planning function; leaves and rows stay distributed.
     """
 
     def __init__(self, refs: DataFrame, cells: int | None = None, block_rows: int = 2048, seed: int = 42, max_cells: int = 4096):
@@ -104,21 +112,56 @@ class CellIndex:
         for r in stats:
             self.count[r["cell"]] = r["count"]
             self.radius[r["cell"]] = r["radius"]
-        self.subs = np.maximum(1, np.ceil(self.count / block_rows)).astype(np.int64)
-        subs_table = spark.createDataFrame([(i, int(v)) for i, v in enumerate(self.subs)], "cell int, subs int")
-        refs_cells = assigned.join(F.broadcast(subs_table), on="cell").withColumn(
-            "sub", F.pmod(F.xxhash64("rid"), F.col("subs")).cast("int")
-        )
-        self.refs = refs_cells.select("cell", "sub", "rid", "features", "rlabel").persist(StorageLevel.MEMORY_AND_DISK)
+        self.large = self.count > block_rows
+        assigned = assigned.select("cell", F.lit(WHOLE).alias("leaf"), "rid", "features", "rlabel", "_r")
+        if self.large.any():
+            large = F.col("cell").isin(np.flatnonzero(self.large).tolist())
+            assigned = assigned.where(~large).unionByName(self._in_leaves(assigned.where(large), center_table, block_rows))
+        # read for the leaves' sizes and by each search
+        assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+        leaves = assigned.groupBy("cell", "leaf").agg(F.count("*").alias("rows"), F.max("_r").alias("radius"))
+        self.leaves = leaves.withColumn("subs", F.ceil(F.col("rows") / block_rows).cast("int"))
+        if self.large.any():
+            seeds = assigned.where("rid = leaf").select("cell", "leaf", F.col("features").alias("centre"))
+            seeds = seeds.unionByName(center_table.select("cell", F.lit(WHOLE).alias("leaf"), F.col("centroid").alias("centre")))
+            self.leaves = self.leaves.join(seeds, ["cell", "leaf"]).persist(StorageLevel.MEMORY_AND_DISK)
+        sub = F.pmod(F.xxhash64("rid"), F.col("subs")).cast("int").alias("sub")
+        self.refs = assigned.join(self.leaves.select("cell", "leaf", "subs"), ["cell", "leaf"]).select("cell", "leaf", sub, "rid", "features", "rlabel")
+
+    def _in_leaves(self, rows: DataFrame, center_table: DataFrame, block_rows: int, task_rows: int = 1 << 16) -> DataFrame:
+        """Rows of large cells, each in the leaf of its nearest seed: about two drawn rows for every ``block_rows``, and the
+        centre of the cell.  A leaf is named by its seed's id."""
+        sizes = rows.sparkSession.createDataFrame([(int(c), int(self.count[c])) for c in np.flatnonzero(self.large)], "cell int, size long")
+        sized = rows.join(F.broadcast(sizes), "cell")
+        blocks = F.ceil(F.col("size") / task_rows)
+        drawn = F.pmod(F.xxhash64("rid", F.lit("seed")), F.col("size")) < 2 * F.col("size") / block_rows
+        seeds = sized.where(drawn).select("cell", F.col("rid").alias("leaf"), F.col("features").alias("centre"), blocks.alias("blocks"))
+        centres = center_table.join(F.broadcast(sizes), "cell").select("cell", F.lit(WHOLE).alias("leaf"), F.col("centroid").alias("centre"), blocks.alias("blocks"))
+        seeds = seeds.unionByName(centres).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+        seeds = seeds.toDF(*seeds.columns)  # rows and seeds come from one table
+
+        def nearest(part: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+            seeds = seeds.sort_values("leaf")
+            place, distance = np.zeros(len(part), np.int64), np.zeros(len(part))
+            for start, squares in _in_chunks(np.stack(part["features"].to_numpy()), np.stack(seeds["centre"].to_numpy())) if len(part) else ():
+                found = squares.argmin(axis=1)
+                place[start : start + len(found)] = found
+                distance[start : start + len(found)] = np.sqrt(squares[np.arange(len(found)), found])
+            return part.drop(columns=["block"]).assign(leaf=seeds["leaf"].to_numpy()[place], _r=distance)
+
+        keys = ["cell", "block"]
+        dealt = sized.withColumn("block", F.pmod(F.xxhash64("rid"), blocks)).select("cell", "block", "leaf", "rid", "features", "rlabel", "_r")
+        schema = "cell int, leaf long, rid long, features array<double>, rlabel int, _r double"
+        return dealt.groupBy(*keys).cogroup(seeds.select(*keys, "leaf", "centre").groupBy(*keys)).applyInPandas(nearest, schema)
 
     def probes(self, queries: DataFrame, first_rows: int, within: str | None = None) -> DataFrame:
-        """(qid, features, cell, subs): the cells that each query searches first, which are its nearest ones that
-        together hold ``first_rows`` rows.
+        """(qid, features, cell, leaf): where each query searches first, which are its nearest cells that together hold
+        ``first_rows`` rows, and of large cells only the nearest leaves that do.
 
-        With ``within``, a column of distances, these are instead all other cells that could hold a row so near:
-        those where dist(q, centroid) - radius doesn't exceed it."""
+        With ``within``, a column of distances, these are instead all other places that could hold a row so near: those
+        where dist(q, centre) - radius doesn't exceed it."""
         populated = np.nonzero(self.count > 0)[0]
-        centers, radius, count, subs = (part[populated] for part in (self.centers, self.radius, self.count, self.subs))
+        centers, radius, count, large = (part[populated] for part in (self.centers, self.radius, self.count, self.large))
 
         def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -128,41 +171,50 @@ class CellIndex:
                     part = batch.iloc[start : start + len(squares)]
                     order = squares.argsort(axis=1, kind="stable")
                     held = count[order]
-                    chosen = np.zeros(squares.shape, bool)
-                    np.put_along_axis(chosen, order, held.cumsum(axis=1) - held < first_rows, axis=1)
+                    near = np.zeros(squares.shape, bool)
+                    np.put_along_axis(near, order, held.cumsum(axis=1) - held < first_rows, axis=1)
+                    chosen = near
                     if within:
-                        chosen = ~chosen & (np.sqrt(squares) - radius <= part[within].to_numpy()[:, None])
+                        # a large cell may have leaves that the first search left out
+                        chosen = (~near | large) & (np.sqrt(squares) - radius <= part[within].to_numpy()[:, None])
                     query, cell = np.nonzero(chosen)
                     ends = np.searchsorted(query, np.arange(1, len(part)))
-                    yield pd.DataFrame(
-                        {"qid": part["qid"], "features": part["features"], "cell": np.split(populated[cell], ends), "subs": np.split(subs[cell], ends)}
-                    )
-
-        columns = [F.col("qid").cast("long"), "features"] + ([within] if within else [])
-        planned = queries.select(*columns).mapInPandas(plan, "qid long, features array<double>, cell array<int>, subs array<int>")
-        planned = planned.persist(StorageLevel.MEMORY_AND_DISK)
-        return planned.select("qid", "features", F.inline(F.arrays_zip("cell", "subs")))
+                    lists = {"cell": np.split(populated[cell], ends), "near": np.split(near[query, cell], ends)}
+                    yield pd.DataFrame({**{c: part[c] for c in names}, **lists})
+
+        names = ["qid", "features"] + ([within] if within else [])
+        schema = f"qid long, features array<double>, {f'{within} double, ' if within else ''}cell array<int>, near array<boolean>"
+        planned = queries.select(F.col("qid").cast("long"), *names[1:]).mapInPandas(plan, schema).persist(StorageLevel.MEMORY_AND_DISK)
+        planned = planned.select(*names, F.inline(F.arrays_zip("cell", "near")))
+        if not self.large.any():
+            return planned.select("qid", "features", "cell", F.lit(WHOLE).alias("leaf"))
+        is_large = F.col("cell").isin(np.flatnonzero(self.large).tolist())
+        met = planned.where(is_large).join(self.leaves, "cell").withColumn("_d", F.sqrt(_squared_distance(F.col("features"), F.col("centre"))))
+        nearer = Window.partitionBy("qid", "cell").orderBy("_d", "leaf").rowsBetween(Window.unboundedPreceding, -1)
+        first = F.col("near") & (F.coalesce(F.sum("rows").over(nearer), F.lit(0)) < first_rows)
+        met = met.withColumn("_first", first).where(~F.col("_first") & (F.col("_d") - F.col("radius") <= F.col(within)) if within else F.col("_first"))
+        places = planned.where(~is_large).withColumn("leaf", F.lit(WHOLE))
+        return places.select("qid", "features", "cell", "leaf").unionByName(met.select("qid", "features", "cell", "leaf"))
 
     def search(self, probes: DataFrame, k: int, exclude_self: bool, query_block: int = 1024) -> DataFrame:
-        """Top-k candidates of each query among its probed cells.
-
-        ``probes`` has (qid, features, cell, subs)."""
-        per_cell = probes.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
-        per_cell = per_cell.withColumn("qsubs", F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(query_block))).cast("int"))
-        # queries: one copy per sub-block of the probed cell, split again when crowded
-        qs = probes.join(per_cell.select("cell", "qsubs"), on="cell").select(
-            "cell",
+        """Top-k candidates of each query among the places (cell, leaf) that ``probes`` names for it."""
+        place = ["cell", "leaf"]
+        crowd = probes.groupBy(*place).agg(F.ceil(F.count("*") / query_block).cast("int").alias("qsubs"))
+        crowd = crowd.join(self.leaves.select(*place, "subs"), place)
+        # queries: one copy per sub-block of the leaf, split again when crowded
+        qs = probes.join(crowd, place).select(
+            *place,
             F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"),
             F.pmod(F.xxhash64("qid"), F.col("qsubs")).cast("int").alias("qsub"),
             "qid",
             "features",
         )
-        # references: one copy per query block of their cell
-        rs = self.refs.join(per_cell.select("cell", "qsubs"), on="cell").select(
-            "cell", "sub", F.explode(F.sequence(F.lit(0), F.col("qsubs") - 1)).alias("qsub"), "rid", "features", "rlabel"
+        # references: one copy per query block of their leaf
+        rs = self.refs.join(crowd.select(*place, "qsubs"), place).select(
+            *place, "sub", F.explode(F.sequence(F.lit(0), F.col("qsubs") - 1)).alias("qsub"), "rid", "features", "rlabel"
         )
         kernel = _block_top_k(k, exclude_self)
-        keys = ["cell", "sub", "qsub"]
+        keys = [*place, "sub", "qsub"]
         return qs.groupBy(*keys).cogroup(rs.groupBy(*keys)).applyInPandas(kernel, CANDIDATE_SCHEMA)
 
 

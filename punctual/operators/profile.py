@@ -425,7 +425,10 @@ def class_density(df: DataFrame, cols: list[str], by: str, grid: int = 200) -> D
     counted = column_value_counts(labelled, cols, by=["label"])
     per_class = weighted_moments(counted, ["column", "label"]).select("column", "label", F.col("count").alias("n_c"), F.col("std").alias("s_c"))
     per_column = counted.groupBy("column").agg(F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
-    stats = per_class.join(per_column, on="column").withColumn(
+    # a class without any value in a column has its rows, too
+    classes = sorted(r["label"] for r in labelled.select("label").distinct().collect())
+    every_class = per_column.withColumn("label", F.explode(F.array(*[F.lit(c) for c in classes]))) if classes else per_column.withColumn("label", F.lit(0))
+    stats = every_class.join(per_class, on=["column", "label"], how="left").withColumn(
         "h", F.col("s_c") * F.pow(F.col("n_c").cast("double"), F.lit(-0.2))
     )
     grid_points = stats.select(

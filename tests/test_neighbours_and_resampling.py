@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from punctual.operators.neighbors import knn_classify, knn_search
 from punctual.operators.resampling import smote
@@ -44,6 +45,31 @@ def test_exact_search_equals_brute_force_with_ties(spark):
         assert [x for _, x in sorted(got[i])] == want[i]
 
 
+@pytest.mark.parametrize("cells, block_rows", [(1, 16), (3, 40), (2, 5000)])
+def test_exact_search_through_leaves_of_large_cells(spark, cells, block_rows):
+    r = np.round(_points(900, 3, 8, dup_every=3) * 4)  # whole numbers: equal distances are exactly equal; a third of all rows are equal
+    rid = np.arange(900) * 7
+    refs = spark.createDataFrame([(int(i), [float(v) for v in x], 1) for i, x in zip(rid, r)], "rid long, features array<double>, rlabel int")
+    qs = refs.selectExpr("rid as qid", "features").where("rid % 5 = 0")
+    got = {}
+    for row in knn_search(qs, refs, 6, exclude_self=True, cells=cells, block_rows=block_rows).collect():
+        got.setdefault(row["qid"], []).append((row["rank"], row["rid"]))
+    chosen = rid % 5 == 0
+    want = _brute(r[chosen], r, rid, 6, exclude=rid[chosen])
+    assert [[x for _, x in sorted(got[i])] for i in rid[chosen]] == want
+
+
+def test_leaves_stay_small_and_a_query_visits_few(spark):
+    from punctual.operators.neighbors import CellIndex
+
+    rows = [(i, [float(v) for v in x], 0) for i, x in enumerate(np.random.default_rng(4).normal(size=(4000, 2)))]
+    refs = spark.createDataFrame(rows, "rid long, features array<double>, rlabel int")
+    index = CellIndex(refs, cells=2, block_rows=50)
+    assert index.leaves.agg({"rows": "max"}).first()[0] < 250
+    probes = index.probes(refs.selectExpr("rid as qid", "features").where("rid < 100"), 9)
+    assert probes.join(index.leaves, ["cell", "leaf"]).groupBy("qid").agg({"rows": "sum"}).agg({"sum(rows)": "avg"}).first()[0] < 100
+
+
 def test_exclude_self_and_approximate_recall(spark):
     r = _points(500, 4, 3)
     rid = np.arange(500)
