@@ -180,5 +180,5 @@ def encode_and_check(df: DataFrame, text: str, model: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.list_(pa.int32())), pa.array(same)], [*others, "ids", "round_trip"])
 
     others = [c for c in df.columns if c != text]
-    schema = T.StructType([df.schema[c] for c in others]).add("ids", "array<int>").add("round_trip", "boolean")
+    schema = T.StructType([df.schema[c] for c in others]).add("ids", T.ArrayType(T.IntegerType())).add("round_trip", "boolean")
     return df.mapInArrow(code, schema)
