@@ -33,7 +33,9 @@ COMMON = 1000
 
 # Scripts without spaces between words (Thai, Lao, Khmer, Japanese, Chinese): two characters count as a word there.
 DENSE = r"฀-໿ក-៿぀-ヿ㐀-鿿\x{20000}-\x{3FFFF}"
-WORD = rf"\s*+(?:[^\s{DENSE}]{{1,40}}+|[{DENSE}]{{1,2}}+)"
+# All other characters but white space, as ranges with the usual ones first: far faster than an exclusion.
+LETTER = r"\x21-\x{DFF}\x00-\x08\x0E-\x1F\x{F00}-\x{177F}\x{1800}-\x{303F}\x{3100}-\x{33FF}\x{A000}-\x{1FFFF}\x{40000}-\x{10FFFF}"
+WORD = rf"\s*+(?:[{LETTER}]{{1,40}}+|[{DENSE}]{{1,2}}+)"
 END = r"""(?:(?<=[.!?…]["')\]”’]?)(?=\s)|(?<=[。！？])|(?=\s*+\z))"""
 UNIT = rf"\A(?:{WORD}){{0,16}}+\s*+\z|(?:(?:{WORD}){{8,16}}?{END}|(?:{WORD}){{1,9}}+)(?:\s++\z)?+"
 
