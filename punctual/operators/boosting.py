@@ -126,9 +126,12 @@ def _tree(
 
 
 def boost(
-    x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth: int, rows: float = 1.0, cols: float = 1.0, leaves: int | None = None, seed: int = 42
+    x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth: int, rows: float = 1.0, cols: float = 1.0, leaves: int | None = None, seed: int = 42,
+    penalty: float = LAMBDA,
 ) -> BoostedTrees:
-    """Log-loss boosting; ``rows`` and ``cols`` are the shares that each tree sees, ``leaves`` its largest number of leaves."""
+    """Log-loss boosting; ``rows`` and ``cols`` are the shares that each tree sees, ``leaves`` its largest number of leaves.
+
+    ``penalty`` on the square of leaf values keeps them small where few rows speak for them."""
     n, width = x.shape
     draw = np.random.default_rng(seed)
     edges, codes = _binned(x)
@@ -139,7 +142,7 @@ def boost(
         p = 1 / (1 + np.exp(-margin))
         seen = np.sort(draw.choice(n, max(1, round(rows * n)), replace=False)) if rows < 1 else everything
         columns = np.sort(draw.choice(width, max(1, round(cols * width)), replace=False))
-        nodes, won = _tree(codes[seen], (p - y)[seen], (p * (1 - p))[seen], columns, depth, leaves or 1 << depth)
+        nodes, won = _tree(codes[seen], (p - y)[seen], (p * (1 - p))[seen], columns, depth, leaves or 1 << depth, penalty)
         feature, cut, left, right = (np.array([node[k] for node in nodes], np.int64) for k in range(4))
         value = rate * np.array([node[4] for node in nodes])
         margin += value[_walk(codes, everything, feature, cut, left, right)]
