@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from punctual.operators.profile import class_density
 from punctual.operators.neighbors import knn_search
 from punctual.plans import features, logs, profiling, requests
 from punctual.plans.common import prepared_training
@@ -126,3 +127,10 @@ def test_approximate_neighbours_recall_on_training_rows(spark):
         approx.setdefault(r["qid"], set()).add(r["rid"])
     recall = np.mean([len(approx.get(q, set()) & s) / 9 for q, s in exact.items()])
     assert recall >= 0.9
+
+
+def test_a_class_without_values_still_has_its_curve(spark):
+    df = spark.createDataFrame([(1, 2.0, 1.0), (1, 3.0, 2.0), (0, None, 4.0), (0, None, 5.0)], "label int, a double, b double")
+    got = class_density(df, ["a", "b"], "label", grid=5).collect()
+    assert len(got) == 2 * 2 * 5
+    assert all((r["density"] is None) == (r["column"] == "a" and r["label"] == 0) for r in got)
