@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,46 +210,83 @@ def crosstab_label(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     )
 
 
+MOMENTS = ["n", "mx", "my", "sxx", "syy", "sxy"]
+
+
+def _pair_moments(width: int):
+    """For ``mapInPandas``: one row per task and pair of columns, from matrix products over whole batches."""
+    left, right = np.triu_indices(width)
+
+    def moments(batches):
+        shift = np.full(width, np.nan)
+        sums = np.zeros((4, width, width))
+        lowest, highest = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = batch.to_numpy(dtype=np.float64, na_value=np.nan)
+            known = np.isfinite(x)
+            x = np.where(known, x, np.nan)
+            # sums of distances from a middle value keep their digits even where the values are large and close together
+            middle = np.take_along_axis(np.sort(x, axis=0), (known.sum(axis=0)[None, :] - 1) // 2, axis=0)[0]
+            shift = np.where(np.isnan(shift), middle, shift)
+            d, w = np.where(known, x - shift, 0.0), known.astype(np.float64)
+            sums += np.stack([w.T @ w, d.T @ w, (d * d).T @ w, d.T @ d])
+            for j in range(width):
+                shared = x[known[:, j]]
+                lowest[:, j] = np.fmin(lowest[:, j], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                highest[:, j] = np.fmax(highest[:, j], np.fmax.reduce(shared, axis=0, initial=-np.inf))
+        met = sums[0][left, right] > 0
+        i, j = left[met], right[met]
+        n, total, squares, products = sums
+        n, tx, ty = n[i, j], total[i, j], total[j, i]
+        yield pd.DataFrame(
+            {
+                "i": i, "j": j, "n": n, "mx": shift[i] + tx / n, "my": shift[j] + ty / n,
+                "sxx": squares[i, j] - tx * tx / n, "syy": squares[j, i] - ty * ty / n, "sxy": products[i, j] - tx * ty / n,
+                "x_low": lowest[i, j], "x_high": highest[i, j], "y_low": lowest[j, i], "y_high": highest[j, i],
+            }
+        )
+
+    return moments
+
+
+def _joined_moments(a: Column, b: Column) -> Column:
+    """Moments of two sets of rows together, from the moments of each."""
+    n = a["n"] + b["n"]
+    dx, dy, weight = b["mx"] - a["mx"], b["my"] - a["my"], a["n"] * b["n"] / n
+    both = [
+        n, a["mx"] + dx * b["n"] / n, a["my"] + dy * b["n"] / n,
+        a["sxx"] + b["sxx"] + dx * dx * weight, a["syy"] + b["syy"] + dy * dy * weight, a["sxy"] + b["sxy"] + dx * dy * weight,
+    ]
+    return F.struct(*[value.alias(name) for name, value in zip(MOMENTS, both)])
+
+
 def correlation_matrix(df: DataFrame, cols: list[str], with_counts: bool = True) -> DataFrame:
     """a, b, [n,] r: pairwise-complete Pearson correlation for every ordered pair.
 
-    Each row is exploded into one (a, b, x, y) entry per unordered pair with
-    both values present, and the co-moments are aggregated per pair.  The
-    explosion feeds the map-side partial aggregation directly, so only one
-    small partial row per pair and task is shuffled, and the plan stays the
-    same size whatever the number of columns.  r is null when fewer than two
-    complete rows exist or a column is constant on them.
+    Each task sums the moments of all pairs over its rows by matrix products and
+    sends one small row per pair; no row is copied per pair.  Values that are
+    null or not finite count as missing.  r is null when fewer than two complete
+    rows exist or a column is constant on them.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(
-        *[
-            F.when(
-                F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull(),
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(j).alias("j"),
-                    F.col(cols[i]).cast("double").alias("x"),
-                    F.col(cols[j]).cast("double").alias("y"),
-                ),
-            )
-            for i, j in pairs
-        ]
-    )
-    stacked = df.select(F.explode(F.array_compact(entries)).alias("_p")).select("_p.*")
-    moments = stacked.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
+    numbers = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    schema = "i int, j int, " + ", ".join(f"{name} double" for name in [*MOMENTS, "x_low", "x_high", "y_low", "y_high"])
+    nothing = F.struct(*[F.lit(0.0).alias(name) for name in MOMENTS])
+    moments = numbers.mapInPandas(_pair_moments(len(cols)), schema).groupBy("i", "j").agg(
+        F.aggregate(F.array_sort(F.collect_list(F.struct(*MOMENTS))), nothing, _joined_moments).alias("m"),
+        ((F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))).alias("vary"),
     )
     names = F.array(*[F.lit(c) for c in cols])
-    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    raw = F.try_divide(F.col("m.sxy"), F.sqrt(F.col("m.sxx")) * F.sqrt(F.col("m.syy")))
     r = F.when(
-        (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.col("vary"),
         F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))),
     )
-    one = moments.select("i", "j", F.col("n").cast("long").alias("n"), r.alias("r"))
-    both = one.unionByName(one.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r"))
+    one = moments.select("i", "j", F.col("m.n").cast("long").alias("n"), r.alias("r"))
+    # both directions of a pair from its one row, so that the rows are read once
+    sides = F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
+    both = one.select(F.explode(F.array_distinct(sides)).alias("side"), "n", "r").select("side.*", "n", "r")
     # every pair appears, with n = 0 and a null r when no row has both values
     grid = df.sparkSession.createDataFrame([(i, j) for i in range(len(cols)) for j in range(len(cols))], "i int, j int")
     out = grid.join(both, on=["i", "j"], how="left").select(
