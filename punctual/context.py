@@ -67,6 +67,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish(spark: SparkSession, finished: str, target: str) -> None:
+    """Give a folder that this run has finished writing its final name, in one step; ``target`` must not exist."""
+    fs, source = _filesystem(spark, finished)
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(name) or not fs.rename(source, name):
+        raise FileExistsError(f"cannot publish {finished} as {target}")
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest or fitted parameters); never overwrites."""
     fs, hpath = _filesystem(spark, path)

@@ -225,7 +225,7 @@ def _best_k(candidates: DataFrame, k: int) -> DataFrame:
 
 def knn_search(
     queries: DataFrame,
-    refs: DataFrame,
+    refs: DataFrame | CellIndex,
     k: int,
     exact: bool = True,
     exclude_self: bool = False,
@@ -236,12 +236,13 @@ def knn_search(
 ) -> DataFrame:
     """qid, rid, rlabel, dist, rank (1..k): the k nearest reference rows per query.
 
-    ``queries`` has (qid, features); ``refs`` has (rid, features, rlabel).
+    ``queries`` has (qid, features); ``refs`` has (rid, features, rlabel), or is
+    an index of such rows, for several searches.
     With ``exact`` the result equals a brute-force search (ties by smaller rid);
     otherwise only the first probe runs, searching the nearest cells that
     together hold at least ``min_probe_rows`` rows.
     """
-    index = CellIndex(refs, cells=cells, block_rows=block_rows, seed=seed)
+    index = refs if isinstance(refs, CellIndex) else CellIndex(refs, cells=cells, block_rows=block_rows, seed=seed)
     need = k + (1 if exclude_self else 0)
     first_rows = max(need, min_probe_rows or need)
     cand1 = _best_k(index.search(index.probes(queries, first_rows), k, exclude_self), k)
@@ -274,9 +275,14 @@ def knn_vote(neighbours: DataFrame, weights: str = "uniform") -> DataFrame:
     return agg.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
-def knn_classify(train: DataFrame, rows: DataFrame, k: int, weights: str = "uniform", exact: bool = True, **kw) -> DataFrame:
-    """id, probability, prediction for ``rows`` (id, features) from ``train`` (id, features, label)."""
-    refs = train.select(F.col("id").alias("rid"), "features", F.col("label").alias("rlabel"))
+def labelled_references(train: DataFrame) -> DataFrame:
+    """Rows to search, from ``train`` (id, features, label)."""
+    return train.select(F.col("id").alias("rid"), "features", F.col("label").alias("rlabel"))
+
+
+def knn_classify(train: DataFrame | CellIndex, rows: DataFrame, k: int, weights: str = "uniform", exact: bool = True, **kw) -> DataFrame:
+    """id, probability, prediction for ``rows`` (id, features) from ``train`` (id, features, label), or from an index of it."""
+    refs = train if isinstance(train, CellIndex) else labelled_references(train)
     queries = rows.select(F.col("id").alias("qid"), "features")
     nb = knn_search(queries, refs, k, exact=exact, **kw)
     return knn_vote(nb, weights).withColumnRenamed("qid", "id")

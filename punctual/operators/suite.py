@@ -13,7 +13,7 @@ from __future__ import annotations
 import pickle
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from punctual.operators import models as mdl
 from punctual.operators.calibration import fit_platt
 from punctual.operators.fold_fits import fit_classes
 from punctual.operators.logistic import LogisticModel, fit_logistic
-from punctual.operators.neighbors import knn_classify
+from punctual.operators.neighbors import CellIndex, knn_classify, labelled_references
 from punctual.operators.one_task import ROWS, at_most
 from punctual.operators.sampling import stratified_folds
 
@@ -36,15 +36,19 @@ HELD_ROWS = 20_000
 
 @dataclass
 class KnnModel:
-    """The neighbour vote keeps its training rows; scoring searches them."""
+    """The neighbour vote keeps its training rows; scoring searches them by an index made once."""
 
     train: DataFrame
     k: int
     weights: str = "uniform"
     name: str = "knn"
 
+    @cached_property
+    def index(self) -> CellIndex:
+        return CellIndex(labelled_references(self.train))
+
     def score(self, rows: DataFrame, keep: tuple[str, ...] = ("id", "label")) -> DataFrame:
-        voted = knn_classify(self.train, rows.select("id", "features"), self.k, self.weights)
+        voted = knn_classify(self.index, rows.select("id", "features"), self.k, self.weights)
         return rows.select(*keep).join(voted, on="id").select(
             *keep, F.col("probability").alias("score"), F.col("prediction").cast("int").alias("prediction")
         )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from punctual.context import run_folder
-from punctual.plans.scoring import DECISION_COLUMNS, build_bundle
+from punctual.operators.scoring import read_decisions
+from punctual.plans.scoring import build_bundle
 from punctual.sources.bundle import load_bundle
 from punctual.sources.tables import REQUEST_COLUMNS, load_domains
 from punctual.streaming.requests import land_requests, score_request_stream, table_glob
@@ -25,20 +26,12 @@ def request_intake_dedup(spark: SparkSession, base: str, folder: str | None = No
 
 
 def streaming_request_scoring(spark: SparkSession, base: str, bundle_folder: str | None = None, folder: str | None = None) -> DataFrame:
-    """Score the request stream with a saved bundle; returns the decisions sink."""
+    """Score the request stream with a saved bundle; returns the decisions."""
     if bundle_folder is None:
         bundle_folder, _, _ = build_bundle(spark, base)
     bundle = load_bundle(spark, bundle_folder)
     folder = folder or run_folder(spark, "stream_scoring")
-    queries = score_request_stream(
-        spark,
-        table_glob(base, "scoring_requests"),
-        bundle,
-        load_domains(spark, base),
-        f"{folder}/decisions",
-        f"{folder}/quarantine",
-        f"{folder}/checkpoint",
-    )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(f"{folder}/decisions").select(*DECISION_COLUMNS)
+    outcomes = f"{folder}/outcomes"
+    source = table_glob(base, "scoring_requests")
+    score_request_stream(spark, source, bundle, load_domains(spark, base), outcomes, f"{folder}/checkpoint").awaitTermination()
+    return read_decisions(spark, outcomes)

@@ -1,36 +1,34 @@
 """Scoring requests as a stream, landed and decided exactly once.
 
-Requests are read from Parquet files with a fixed schema, in arrival order
-(up to
-``FILES_PER_TRIGGER`` files per micro-batch).  A redelivered copy shares its ``request_id`` with
-the original and may arrive in a later micro-batch, so deduplication is a
-streaming ``dropDuplicates`` on ``request_id``: its state lives in the
-checkpoint, there is no time window, and nothing is dropped for lateness.
-Outputs go to Parquet file sinks, whose commit log makes every micro-batch
-idempotent: after a stop or a crash, a restart from the same checkpoint
-resumes where the last committed batch ended, without loss or repeats.
-
-For very large request histories, run with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so the set of seen ids
-lives on local disk and in the checkpoint rather than in executor memory.
+Requests are read from Parquet files with a fixed schema, in arrival order (up
+to ``FILES_PER_TRIGGER`` files per micro-batch).  A redelivered copy shares its
+``request_id`` with the original and may arrive in a later micro-batch, so
+deduplication is a streaming ``dropDuplicates`` on ``request_id``: there is no
+time window, and nothing is dropped for lateness.  The ids seen so far lie in a
+RocksDB state store, on local disk and in the checkpoint, not in executor memory.
+
+Landed requests go to a Parquet file sink, decisions to one folder for each
+micro-batch.  After a stop or a crash, a restart from the same checkpoint
+resumes where the last complete batch ended, without loss or repeats.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from punctual.functions.decisions import confidence_band, decision
-from punctual.functions.rules import reasons_array
-from punctual.operators.training_table import prepare_request_features
+from punctual.context import path_exists, publish
+from punctual.operators.scoring import write_outcomes
 from punctual.sources.bundle import Bundle
 from punctual.sources.tables import REQUEST_COLUMNS, REQUESTS_SCHEMA, FieldDomain
 
 # Bounds a micro-batch; a long backlog is read in few batches, oldest files first.
 FILES_PER_TRIGGER = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_glob(base: str, name: str) -> str:
@@ -43,12 +41,17 @@ def request_stream(spark: SparkSession, source: str, files_per_trigger: int = FI
     return spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps the ids it has seen in RocksDB, on local disk and in the checkpoint."""
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    # a stream takes over the session's settings when it starts
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def land_requests(
@@ -56,13 +59,8 @@ def land_requests(
 ) -> StreamingQuery:
     """Land each request exactly once, all sixteen columns unchanged."""
     deduped = request_stream(spark, source, files_per_trigger).dropDuplicates(["request_id"])
-    return _sink(deduped.select(*REQUEST_COLUMNS), target, checkpoint, available_now)
-
-
-def _checked_stream(spark: SparkSession, source: str, domains: list[FieldDomain], files_per_trigger: int) -> DataFrame:
-    deduped = request_stream(spark, source, files_per_trigger).dropDuplicates(["request_id"])
-    checked = deduped.withColumn("reasons", reasons_array(domains)).withColumn("valid", F.size("reasons") == 0)
-    return checked
+    writer = deduped.select(*REQUEST_COLUMNS).writeStream.format("parquet").outputMode("append").option("path", target)
+    return _start(spark, writer, checkpoint, available_now)
 
 
 def score_request_stream(
@@ -70,28 +68,31 @@ def score_request_stream(
     source: str,
     bundle: Bundle,
     domains: list[FieldDomain],
-    decisions_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
+    folder: str,
+    checkpoint: str,
     available_now: bool = True,
     files_per_trigger: int = FILES_PER_TRIGGER,
-) -> list[StreamingQuery]:
-    """Two exactly-once streams over the deduplicated requests: decisions and quarantine.
+) -> StreamingQuery:
+    """Decide or reject each request exactly once, with any bundled model.
 
-    Accepted requests get features from the bundle's stored state and a
-    probability from its model; decisions and bands follow from it.  Rejected
-    requests land in the quarantine with every reason.
+    Outcomes of micro-batch n go to ``folder``/batch=n; ``read_decisions`` and
+    ``read_rejections`` read them.  A batch is written aside and gets its name
+    when it is complete, so a batch that runs again after a crash is either
+    written anew or left as it is.  Both folders need a file system that renames
+    in one step, and they belong together: a new checkpoint needs a new folder.
     """
-    checked = _checked_stream(spark, source, domains, files_per_trigger)
-    rejected = checked.where(~F.col("valid")).select("request_id", "shipment_id", "reasons")
-    valid = checked.where(F.col("valid")).drop("reasons", "valid")
-    prepared = prepare_request_features(valid, bundle.state, keep=("request_id", "shipment_id"))
-    scored = bundle.score(prepared, keep=("request_id", "shipment_id"))
-    p = F.col("score")
-    decisions = scored.select(
-        "request_id", "shipment_id", p.alias("probability"), decision(p).alias("decision"), confidence_band(p).alias("confidence_band")
-    )
-    return [
-        _sink(decisions, decisions_path, f"{checkpoint_root}/decisions", available_now),
-        _sink(rejected, quarantine_path, f"{checkpoint_root}/quarantine", available_now),
-    ]
+    if path_exists(spark, folder) and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise FileExistsError(f"{folder} holds outcomes of another checkpoint than {checkpoint}")
+
+    def write_batch(requests: DataFrame, number: int) -> None:
+        target = f"{folder}/batch={number}"
+        if path_exists(spark, target):
+            # written before a crash; running it still brings the set of seen ids up to date
+            requests.write.format("noop").mode("overwrite").save()
+            return
+        attempt = f"{folder}/_unfinished/{number}-{uuid.uuid4().hex}"
+        write_outcomes(requests, bundle, domains, attempt)
+        publish(spark, attempt, target)
+
+    deduped = request_stream(spark, source, files_per_trigger).dropDuplicates(["request_id"])
+    return _start(spark, deduped.writeStream.foreachBatch(write_batch), checkpoint, available_now)

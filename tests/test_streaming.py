@@ -6,13 +6,18 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from punctual.context import publish
 from punctual.operators.models import PRESETS, fit_spark_model
+from punctual.operators.scoring import read_decisions, read_rejections, score_requests
+from punctual.operators.suite import KnnModel
 from punctual.operators.training_table import FeatureState
-from punctual.plans.scoring import score_requests
 from punctual.sources.bundle import Bundle
 from punctual.sources.tables import REQUESTS_SCHEMA, FieldDomain
+from punctual.streaming import requests
 from punctual.streaming.requests import land_requests, score_request_stream
 
 DOMAINS = [
@@ -30,6 +35,14 @@ DOMAINS = [
 LEVELS = {d.field: sorted(d.allowed) for d in DOMAINS if d.allowed}
 
 
+STATE = FeatureState(levels=LEVELS, medians={"cost_to_weight_ratio": 0.05, "care_calls_to_purchases": 1.0})
+
+
+def _train(spark):
+    rows = [(i, [float((i * j) % 7) for j in range(19)], i % 2) for i in range(60)]
+    return spark.createDataFrame(rows, "id long, features array<double>, label int")
+
+
 def _request(i, block="A", mode="Flight", weight=3000):
     t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=i)
     # made-up requests for the test, including one with an unknown block
@@ -58,21 +71,22 @@ def test_intake_lands_each_request_once_across_restarts(spark):
     assert ids == list(range(1, 9))
 
 
-def test_stream_scores_like_batch_and_quarantines(spark):
+@pytest.mark.parametrize("model", ["logistic_regression", "knn"])
+def test_stream_scores_like_batch_and_quarantines(spark, model):
     root = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(root, "landing")
     rows = [_request(i, weight=1000 + 300 * i) for i in range(1, 12)] + [_request(12, block="a"), _request(13, weight=9000)]
     _write(spark, landing, "part1", rows[:7])
     _write(spark, landing, "part2", rows[7:] + [rows[1]])
-    train_rows = [(i, [float((i * j) % 7) for j in range(19)], i % 2) for i in range(60)]
-    train = spark.createDataFrame(train_rows, "id long, features array<double>, label int")
-    fitted = fit_spark_model("logistic_regression", PRESETS["A"]["logistic_regression"], train)
-    bundle = Bundle("logistic_regression", fitted, FeatureState(levels=LEVELS, medians={"cost_to_weight_ratio": 0.05, "care_calls_to_purchases": 1.0}))
-    queries = score_request_stream(spark, os.path.join(landing, "*"), bundle, DOMAINS, f"{root}/dec", f"{root}/quar", f"{root}/ck")
-    for q in queries:
-        q.awaitTermination()
-    streamed = {r["request_id"]: r for r in spark.read.parquet(f"{root}/dec").collect()}
-    quarantined = {r["request_id"]: r["reasons"] for r in spark.read.parquet(f"{root}/quar").collect()}
+    train = _train(spark)
+    if model == "knn":
+        fitted = KnnModel(train=train, k=3)
+    else:
+        fitted = fit_spark_model(model, PRESETS["A"][model], train)
+    bundle = Bundle(model, fitted, STATE)
+    score_request_stream(spark, os.path.join(landing, "*"), bundle, DOMAINS, f"{root}/out", f"{root}/ck", files_per_trigger=1).awaitTermination()
+    streamed = {r["request_id"]: r for r in read_decisions(spark, f"{root}/out").collect()}
+    quarantined = {r["request_id"]: r["reasons"] for r in read_rejections(spark, f"{root}/out").collect()}
     assert quarantined == {12: ["warehouse_block:unknown"], 13: ["weight_in_gms:above"]}
     batch_input = spark.createDataFrame(rows, REQUESTS_SCHEMA)
     decisions, _ = score_requests(batch_input, bundle, DOMAINS)
@@ -83,3 +97,54 @@ def test_stream_scores_like_batch_and_quarantines(spark):
         assert streamed[k]["decision"] == batch[k]["decision"]
     alone = {r["request_id"]: r["probability"] for r in score_requests(batch_input.where(F.col("request_id") == 3), bundle, DOMAINS)[0].collect()}
     assert alone[3] == batch[3]["probability"]
+
+
+class _Failing(Bundle):
+    """Fails when it is asked to score for the n-th time."""
+
+    def __init__(self, bundle, at):
+        super().__init__(bundle.name, bundle.model, bundle.state)
+        self.left = at
+
+    def score(self, rows, keep=("request_id",)):
+        self.left -= 1
+        if self.left == 0:
+            raise RuntimeError("stopped for the test")
+        return super().score(rows, keep)
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_a_stream_stopped_in_mid_run_resumes_without_loss_or_repeats(spark, monkeypatch, written):
+    root = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(root, "landing")
+    for part in range(4):
+        # every file brings back a request of the first one
+        _write(spark, landing, f"part{part}", [_request(i) for i in range(10 * part + 1, 10 * part + 6)] + [_request(2)])
+    fitted = fit_spark_model("logistic_regression", PRESETS["A"]["logistic_regression"], _train(spark))
+    bundle = Bundle("logistic_regression", fitted, STATE)
+
+    def run(with_bundle):
+        args = (os.path.join(landing, "*"), with_bundle, DOMAINS, f"{root}/out", f"{root}/ck")
+        score_request_stream(spark, *args, files_per_trigger=1).awaitTermination()
+
+    if written:
+        # the third batch gets its name, but the stream ends before it can note that in its checkpoint
+        def publish_and_stop(spark, attempt, target):
+            publish(spark, attempt, target)
+            if target.endswith("batch=2"):
+                raise RuntimeError("stopped for the test")
+
+        monkeypatch.setattr(requests, "publish", publish_and_stop)
+        with pytest.raises(StreamingQueryException):
+            run(bundle)
+        monkeypatch.undo()
+    else:
+        with pytest.raises(StreamingQueryException):
+            run(_Failing(bundle, 3))
+    assert read_decisions(spark, f"{root}/out").count() == (15 if written else 10)
+    run(bundle)
+    run(bundle)
+    decided = sorted(r["request_id"] for r in read_decisions(spark, f"{root}/out").collect())
+    assert decided == [10 * part + i for part in range(4) for i in range(1, 6)]
+    with pytest.raises(FileExistsError):
+        score_request_stream(spark, os.path.join(landing, "*"), bundle, DOMAINS, f"{root}/out", f"{root}/another")
