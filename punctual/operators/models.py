@@ -8,7 +8,7 @@ rows (Spark ML estimators, and Newton's method for the logistic
 regression); only coefficients and small statistics reach the driver.
 
 Three parameter presets (A, B, C) hold each model's hyper-parameters.
-The boosted trees and the forest share one histogram tree (operators.boosting).
+Boosted trees are fitted in one task each (operators.boosting), the forest on all rows.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     NaiveBayes,
+    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punctual.operators.boosting import BoostedTrees, fit_boosted, grow_forest
+from punctual.operators.boosting import BoostedTrees, fit_boosted
 from punctual.operators.logistic import LogisticModel, fit_logistic
 
 SEED = 42
+# A forest keeps each row's bins and its count in every tree, about 1 KB.
+ROWS_IN_A_PART = 100_000
 
 # Hyper-parameters of the three presets, per model.
 PRESETS: dict[str, dict[str, dict]] = {
@@ -103,13 +106,29 @@ def decision_tree(max_depth: int, min_leaf: int) -> DecisionTreeClassifier:
     )
 
 
+def random_forest(trees: int, max_depth: int, min_leaf: int, width: int) -> RandomForestClassifier:
+    """Trees on bootstrap samples that try the square root of all features, rounded down, at each split."""
+    return RandomForestClassifier(
+        featuresCol="_vec", labelCol="label", impurity="gini", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf,
+        featureSubsetStrategy=str(max(1, math.isqrt(width))), seed=SEED,
+    )
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The same rows dealt and ordered by their values, whatever the cluster: bootstrap samples are drawn by a row's place."""
+    parts = max(8, rows.count() // ROWS_IN_A_PART)
+    return rows.withColumn("_place", F.xxhash64(*rows.columns)).repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
+
+
 def gaussian_nb() -> NaiveBayes:
     return NaiveBayes(featuresCol="_vec", labelCol="label", modelType="gaussian")
 
 
-def estimator(name: str, params: dict):
+def estimator(name: str, params: dict, width: int):
     if name == "decision_tree":
         return decision_tree(params["max_depth"], params["min_leaf"])
+    if name == "random_forest":
+        return random_forest(**params, width=width)
     if name == "gaussian_nb":
         return gaussian_nb()
     raise ValueError(f"no Spark ML estimator for model {name!r}")
@@ -161,8 +180,8 @@ def fit_spark_model(name: str, params: dict, train: DataFrame, scale: bool | Non
     if name.startswith("gbt_"):
         return FittedModel(name=name, model=fit_boosted(train, params), means=means, stds=stds)
     if name == "random_forest":
-        return FittedModel(name=name, model=fit_boosted(train, params, method=grow_forest), means=means, stds=stds)
-    est = estimator(name, params)
+        train = in_fixed_order(train)
+    est = estimator(name, params, width)
     model = est.fit(vectors(train))
     return FittedModel(name=name, model=model, means=means, stds=stds)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from punctual.operators.models import PRESETS
 from punctual.operators.suite import fit_model, fit_rbf_svm
+from punctual.operators.training_table import FeatureState
 from punctual.plans.common import prepared_training
+from punctual.sources.bundle import load_bundle, save_bundle
 from tests.conftest import data_dir
 
 
@@ -40,6 +44,19 @@ def test_forest_and_boosting_are_bounded_and_reproducible(spark):
     assert all(0 <= v <= 1 for v in a.values())
 
 
+def test_a_forest_is_the_same_whatever_the_partitioning_and_after_a_bundle(spark):
+    train, val = _rows(spark)
+    params = {"trees": 10, "max_depth": 5, "min_leaf": 5}
+    score = lambda model: {r["id"]: r["score"] for r in model.score(val, keep=("id",)).collect()}
+    forest = fit_model("random_forest", params, train.repartition(1))
+    expected = score(forest)
+    assert len(set(expected.values())) > 10
+    assert score(fit_model("random_forest", params, train.repartition(5))) == expected
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "bundle")
+    save_bundle(folder, "random_forest", forest, FeatureState(levels={}, medians={}))
+    assert score(load_bundle(spark, folder).model) == expected
+
+
 def test_svm_predictions_follow_the_margin(spark):
     train, val = _rows(spark)
     svm = fit_model("linear_svm", dict(PRESETS["C"]["linear_svm"], max_iter=200), train)
