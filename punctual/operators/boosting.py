@@ -188,6 +188,6 @@ def _padded(trees: list[tuple]) -> list[np.ndarray]:
     return [np.stack([np.pad(t[k], (0, most - len(t[k]))) for t in trees]) for k in range(5)]
 
 
-def fit_boosted(train: DataFrame, params: dict, rows: int = ROWS, method=boost) -> BoostedTrees:
-    """Fit by ``method`` (boost or grow_forest) on (features, label) rows, in one task on at most about ``rows`` of them."""
-    return BoostedTrees.from_json(fit_in_one_task(train, lambda x, y: method(x, y, **params).to_json(), rows))
+def fit_boosted(train: DataFrame, params: dict, rows: int = ROWS) -> BoostedTrees:
+    """Boost on (features, label) rows, in one task on at most about ``rows`` of them."""
+    return BoostedTrees.from_json(fit_in_one_task(train, lambda x, y: boost(x, y, **params).to_json(), rows))
