@@ -67,3 +67,12 @@ def test_svm_predictions_follow_the_margin(spark):
     scored = sorted((r["margin"], r["score"]) for r in margins.withColumn("score", kernel.probability(F.col("margin"))).collect())
     assert kernel.platt_a < 0
     assert all(p1 <= p2 for (_, p1), (_, p2) in zip(scored, scored[1:]))
+
+
+def test_the_kernel_fit_stores_rows_only_as_wide_as_they_come(spark, monkeypatch):
+    train, _ = _rows(spark)
+    width, stored, persist = len(train.first()["features"]), [], type(train).persist
+    monkeypatch.setattr(type(train), "persist", lambda df, *level: stored.append(df) or persist(df, *level))
+    fit_rbf_svm(train, max_iter=5, width=width)
+    widths = [df.agg(F.max(F.size("features"))).first()[0] for df in stored if "features" in df.columns]
+    assert widths and set(widths) == {width}
