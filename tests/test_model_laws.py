@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from punctual.operators.models import PRESETS
+from punctual.operators.models import PRESETS, in_fixed_order, random_forest, vectors
 from punctual.operators.suite import fit_model, fit_rbf_svm
 from punctual.operators.training_table import FeatureState
 from punctual.plans.common import prepared_training
@@ -76,3 +76,10 @@ def test_the_kernel_fit_stores_rows_only_as_wide_as_they_come(spark, monkeypatch
     fit_rbf_svm(train, max_iter=5, width=width)
     widths = [df.agg(F.max(F.size("features"))).first()[0] for df in stored if "features" in df.columns]
     assert widths and set(widths) == {width}
+
+
+def test_a_forest_keeps_the_rows_places_and_grows_the_same_trees(spark):
+    train, _ = _rows(spark)
+    rows, forest = vectors(in_fixed_order(train)), random_forest(10, 5, 5, 19)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(rows).toDebugString.split("\n")[1:] == forest.copy().setCacheNodeIds(False).fit(rows).toDebugString.split("\n")[1:]
