@@ -5,6 +5,7 @@ import pytest
 
 from punctual.operators.fold_fits import Neighbours, fit_classes
 from punctual.operators.models import PRESETS
+from punctual.operators.neighbors import near_pairs
 from punctual.operators.suite import cross_validate, fit_model
 from punctual.plans import suites
 from tests.conftest import data_dir
@@ -64,3 +65,18 @@ def test_every_model_of_every_run(spark):
         (run, model): 5 if run == "C" else 10 for run in "ABC" for model in PRESETS[run]
     }
     assert all(0.4 < r["mean_accuracy"] <= 1 and r["std_accuracy"] >= 0 for r in out)
+
+
+@pytest.mark.parametrize("rows, scale", [(3000, 1), (3000, 1e6), (12, 1)])
+def test_neighbours_are_exact_though_few_distances_are_measured(rows, scale):
+    draw = np.random.default_rng(5)
+    x = np.round(draw.normal(size=(rows, 6)), 1) * [1, 1, 1, 1, 1, scale]  # with many ties
+    asked, measured = x[:70] + [0, 0, 0.1, 0, 0, 0], 0
+    for start, row, near, squares in near_pairs(asked, x, 9):
+        measured += len(row)
+        for i in range(row[-1] + 1):
+            true = ((asked[start + i] - x) ** 2).sum(axis=1)
+            expected = np.flatnonzero(true <= np.sort(true)[8])
+            assert np.isin(expected, near[row == i]).all()
+            assert (squares[row == i] == true[near[row == i]]).all()
+    assert rows < 100 or measured < 70 * rows / 10
