@@ -12,22 +12,23 @@ Elements can also say what they are.  ``nav`` or ``class="ad"`` counts as a bran
 no importance even on a host's only page, and where a page marks its ``article`` or
 ``main`` part, its text comes from there.
 
-The tree is built from counts that Spark sums over all pages, level by level from
-the leaves, so no task holds a whole site, however many pages it has.
+The tree is built from counts that Spark sums over all pages, and what its nodes
+hold is gathered in steps that each reach twice as far up, so no task holds a whole
+site, however many pages it has, and no element lies too deep to be judged.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.common import keep
@@ -70,7 +71,6 @@ CLUTTER_NAME = re.compile(
     re.X,
 )
 
-DEPTH = 16
 PAGES, IMPORTANCE, DAMPING = 3, 0.2, 0.9
 BROADCAST_NODES = 1_000_000
 UNSIGNED = (1 << 64) - 1
@@ -127,11 +127,10 @@ def child(at: Element, tag: str, attributes: str, removed: frozenset[int]) -> El
     if tag in INLINE:
         return Element(tag, at.node, at.depth, at, at.article, at.clutter, at.hidden or clutter and not at.clutter)
     new = Element(tag, at.node, at.depth, at, at.article or marked, at.clutter or clutter, False, -1 if clutter else int(marked))
-    if at.depth < DEPTH:
-        new.node, new.depth = place_within(at.node, name), at.depth + 1
-        at.parts.append(new)
-        # Plain paragraphs of a marked article stay even if other articles repeat them.
-        new.clutter |= new.node in removed and not marked and (name != tag or not at.article)
+    new.node, new.depth = place_within(at.node, name), at.depth + 1
+    at.parts.append(new)
+    # Plain paragraphs of a marked article stay even if other articles repeat them.
+    new.clutter |= new.node in removed and not marked and (name != tag or not at.article)
     return new
 
 
@@ -278,32 +277,46 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
 
 
+def gathered(nodes: DataFrame, rounds: int, gather: Callable[[Column], Column], both: Callable[[Column, Column], Column]) -> DataFrame:
+    """(node, value): the ``value`` of each of ``nodes`` (node, parent, factor, value) together with those of all nodes below
+    it, each times the factors on its way up.
+
+    Every round doubles the number of levels that a node has heard from, as each then points twice as far up."""
+    known = nodes
+    for _ in range(rounds):
+        low = known.where("parent is not null")
+        heard = low.groupBy(F.col("parent").alias("node")).agg(gather(F.col("factor") * F.col("value")).alias("heard"))
+        above = known.select(F.col("node").alias("parent"), F.col("parent").alias("next"), F.col("factor").alias("onward"))
+        further = low.join(above, "parent").select("node", F.col("next").alias("parent"), (F.col("factor") * F.col("onward")).alias("factor"))
+        known = known.select("node", "value").join(heard, "node", "left").join(further, "node", "left")
+        known = keep(known.select("node", "parent", "factor", both(F.col("value"), F.col("heard")).alias("value")), "gathered")
+    return known.select("node", "value")
+
+
 def unimportant(tree: DataFrame) -> DataFrame:
     """(site, nodes): for each site the nodes that hold nothing important.
 
     A node's importance mixes the entropy of its layouts with the mean importance of its parts, its own text being one
-    of them; the more layouts it has, the more they count.  What is on fewer than ``PAGES`` pages, or says itself what
-    it is, isn't judged by numbers."""
+    of them; the more layouts it has, the more they count.  So it is a sum over all nodes below it.  What is on fewer than
+    ``PAGES`` pages, or says itself what it is, isn't judged by numbers."""
     nodes = keep(tree, "style-tree")
-    below, found = None, []
-    for depth in range(nodes.agg(F.max("depth")).first()[0] or 0, 0, -1):
-        level = nodes.where(F.col("depth") == depth)
-        if below is None:
-            level = level.withColumns({"held": F.lit(0.0), "weight": F.lit(0.0), "top": F.lit(0.0)})
-        else:
-            parts = below.groupBy(F.col("parent").alias("node")).agg(
-                F.sum(F.col("share") * F.col("importance")).alias("held"), F.sum("share").alias("weight"), F.max("peak").alias("top")
-            )
-            level = level.join(parts, "node", "left").fillna(0.0, ["held", "weight", "top"])
-        damp = F.pow(F.lit(DAMPING), F.col("layouts"))
-        inner = F.coalesce(F.try_divide(F.col("held") + F.col("own") * F.col("text"), F.col("weight") + F.col("own")), F.lit(0.0))
-        importance = F.when(F.col("named") != 0, (F.col("named") > 0).cast("double")).otherwise((1 - damp) * F.col("layout") + damp * inner)
-        level = level.withColumn("importance", importance).withColumn("peak", F.greatest("importance", "top"))
-        below = keep(level.select("site", "node", "parent", "named", "pages", "share", "importance", "peak"), "importance")
-        found.append(below.where((F.col("named") == 0) & (F.col("pages") >= PAGES) & (F.col("peak") < IMPORTANCE)).select("site", "node"))
-    if not found:
-        return nodes.select("site", F.array("node").alias("nodes")).limit(0)
-    return reduce(DataFrame.union, found).groupBy("site").agg(F.collect_set("node").alias("nodes"))
+    rounds = max((nodes.agg(F.max("depth")).first()[0] or 0) - 1, 0).bit_length()
+    named, damp = F.col("named") != 0, F.pow(F.lit(DAMPING), F.col("layouts"))
+    weight = F.coalesce("weight", F.lit(0.0)) + F.col("own")
+    # how much the importance of a part adds to that of the node for each unit of its share
+    passed = F.when(named, 0.0).otherwise(F.coalesce(F.try_divide(damp, weight), F.lit(0.0)))
+    alone = F.when(named, (F.col("named") > 0).cast("double")).otherwise((1 - damp) * F.col("layout") + F.col("passed") * F.col("own") * F.col("text"))
+    parts = nodes.where("depth > 1").groupBy(F.col("parent").alias("node")).agg(F.sum("share").alias("weight"))
+    each = nodes.join(parts, "node", "left").withColumn("passed", passed).withColumn("value", alone)
+    above = each.select(F.col("node").alias("parent"), F.col("passed").alias("to_parent"))
+    linked = each.where("depth > 1").join(above, "parent").select("node", "parent", (F.col("share") * F.col("to_parent")).alias("factor"), "value")
+    top = each.where("depth = 1").select("node", F.lit(None).cast("long").alias("parent"), F.lit(None).cast("double").alias("factor"), "value")
+    links = keep(linked.unionByName(top), "links")
+    importance = gathered(links, rounds, F.sum, lambda own, heard: own + F.coalesce(heard, F.lit(0.0)))
+    peaks = links.select("node", "parent", F.lit(1.0).alias("factor")).join(importance, "node")
+    low = gathered(peaks, rounds, F.max, F.greatest).where(F.col("value") < IMPORTANCE)
+    judged = nodes.where((F.col("named") == 0) & (F.col("pages") >= PAGES)).select("site", "node")
+    return judged.join(low, "node").groupBy("site").agg(F.collect_set("node").alias("nodes"))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -59,3 +59,11 @@ def test_a_marked_article_keeps_what_other_articles_repeat(spark):
     frame = '<div class="ad">{ad}</div><article>{body}<div class="x9">Read more on our site</div></article>'
     pages = [("http://c.example/", frame.format(ad=prose(draw), body="".join(f"<p>{p}</p>" for p in t))) for t in texts]
     assert list(extracted(spark, pages).values()) == ["\n".join(t) for t in texts]
+
+
+def test_what_a_site_repeats_is_left_out_however_deep_it_lies(spark):
+    draw = random.Random(3)
+    texts = [[prose(draw) for _ in range(draw.randrange(1, 6))] for _ in range(30)]
+    frame = "<div>" * 40 + "<div class=k1><p>Top stories</p></div><div class=k2>{body}</div><div class=k3>All rights reserved</div>" + "</div>" * 40
+    pages = [("https://deep.example/%d" % i, frame.format(body="".join(f"<p>{p}</p>" for p in t))) for i, t in enumerate(texts)]
+    assert list(extracted(spark, pages).values()) == ["\n".join(t) for t in texts]
