@@ -70,6 +70,21 @@ def test_leaves_stay_small_and_a_query_visits_few(spark):
     assert probes.join(index.leaves, ["cell", "leaf"]).groupBy("qid").agg({"rows": "sum"}).agg({"sum(rows)": "avg"}).first()[0] < 100
 
 
+def test_a_query_is_compared_with_few_cells_however_many_there_are(monkeypatch):
+    from punctual.operators.neighbors import CellTree
+
+    x = np.random.default_rng(6).normal(size=(20_000, 2))
+    tree = CellTree(x, 10)
+    cells = tree.cell(x)
+    tree.fill([(c, int((cells == c).sum()), x[cells == c].min(axis=0), x[cells == c].max(axis=0)) for c in np.unique(cells)])
+    compared, is_near = [], tree._is_near
+    monkeypatch.setattr(tree, "_is_near", lambda *args: compared.append(len(args[2])) or is_near(*args))
+    near = tree.within(x[:500], np.full(500, 0.02))
+    assert len(np.unique(cells)) > 2000 and sum(compared) / 500 < 100
+    for row, found in zip(x[:500], near):
+        assert set(cells[((x - row) ** 2).sum(axis=1) <= 0.02**2]) <= set(found)
+
+
 def test_exclude_self_and_approximate_recall(spark):
     r = _points(500, 4, 3)
     rid = np.arange(500)
