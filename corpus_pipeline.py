@@ -17,15 +17,15 @@ from punctual.llm.common import keep, table, with_text
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents go that have no letter, that no language explains better than all others together, or that need far more
-    bits than other texts in their language; an eighth of the texts is kept from the fit to measure those.
+    bits than other texts in their language.  Every labelled text teaches, and every one counts for what is usual.
 
     Where no document names its language, nothing can be learned, and all stay."""
-    measured = F.pmod(F.xxhash64("text", F.lit("measured")), F.lit(8)) == 0
-    trees = language.fit(docs.where(~measured))
+    trees = language.fit_on_all(docs)
     if not trees.languages:
         return docs
-    found = language.identify(docs, trees).where("lang_pred <> 'und' and score >= 0.5")
-    return found.where(language.is_written_in(language.usual_bits(docs.where(measured), trees))).select("row.*")
+    found = keep(language.identify(docs, trees), "languages")
+    known = found.where("lang_pred <> 'und' and score >= 0.5")
+    return known.where(language.is_written_in(language.usual_bits(found))).select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -198,6 +198,16 @@ def test_texts_in_no_known_language_go(spark):
     assert kept == {*range(120), 123}
 
 
+def test_every_labelled_text_teaches(spark):
+    # Invented texts: of 700 in one language only one, and only at its end, holds the letters that another text is made of.
+    texts = [f"the ship number {i} lies in the port of the north" for i in range(700)] + ["the port " * 4000 + "ωψχφυτσ " * 9]
+    trees = language.fit_on_all(documents(spark, texts, ["en"] * len(texts)))
+    rare = int.from_bytes("ω".encode() + "ψ".encode()[:1])
+    assert [rare in t.symbols[2] for t in trees.halves] == [language.half(texts[-1]) == h for h in (0, 1)]
+    counted = documents(spark, [texts[0], texts[-1]], ["en", "xx"])
+    assert all(rare in t.symbols[2] for t in language.fit_on_all(counted).halves)
+
+
 def test_code_length_is_that_of_the_longest_known_context():
     text = "abracadabra"
     keys, n = next(language.byte_strings(text, 2))
