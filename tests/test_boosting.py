@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from punctual.operators.boosting import BoostedTrees, boost, fit_boosted
+from punctual.operators.boosting import BoostedTrees, boost, fit_boosted, grow_forest
 from punctual.operators.logistic import fit_logistic
 from punctual.operators.models import PRESETS
+from punctual.operators.parameter_search import cross_validated_auc, draw_settings
 
 
 def data(n: int = 600, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +44,28 @@ def test_learns_an_interaction_and_repeats_itself():
     assert np.array_equal(BoostedTrees.from_json(trees.to_json()).margins(fresh), trees.margins(fresh))
 
 
+def test_rows_reach_the_leaves_that_the_thresholds_name():
+    x, y = data(700)
+    x[::50, 3] = np.nan
+    for trees in (boost(x, y, rounds=40, rate=0.1, depth=6, leaves=9), grow_forest(x, y, 5, max_depth=10, min_leaf=1), boost(x, np.ones(700), 2, 0.1, 3)):
+        expected = np.full(len(x), trees.base)
+        for feature, threshold, left, right, value in zip(trees.feature, trees.threshold, trees.left, trees.right, trees.value):
+            for i, row in enumerate(x):
+                node = 0
+                while left[node] != node:
+                    node = right[node] if row[feature[node]] > threshold[node] else left[node]
+                expected[i] += value[node]
+        assert np.array_equal(trees.margins(x), expected)
+
+
+def test_the_search_copies_no_held_out_row_for_each_setting(spark, rows):
+    settings = draw_settings(3, rounds=(2, 4))
+    found = cross_validated_auc(rows.withColumn("id", F.monotonically_increasing_id()), settings, k=2)
+    held = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in line]
+    assert held and not any("features" in line or "sequence(fold" in line for line in held)
+    assert {(r["setting"], r["fold"]) for r in found.collect()} == {(s, f) for s in (1, 2, 3) for f in (0, 1)}
+
+
 def test_every_tree_is_shrunk_and_keeps_its_budgets():
     x, y = data()
     slow, fast = (boost(x, y, rounds=1, rate=r, depth=3) for r in (0.05, 0.5))
