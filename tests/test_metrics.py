@@ -95,3 +95,17 @@ def test_classification_report_averages(spark):
     assert math.isclose(rep["macro avg"]["precision"], (p0 + p1) / 2)
     assert math.isclose(rep["weighted avg"]["recall"], (r0 * 5 + r1 * 5) / 10)
     assert rep["weighted avg"]["support"] == 10
+
+
+def test_roc_auc_has_each_row_scored_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return None if i == 7 else (i % 10) / 10
+
+    rows = spark.range(100).select(F.lit("m").alias("model"), (F.col("id") % 2).alias("label"), score("id").alias("score"))
+    found = M.roc_auc(rows, ["model"]).collect()
+    assert [(r["positives"], r["negatives"]) for r in found] == [(49, 50)]
+    assert calls.value == 100
