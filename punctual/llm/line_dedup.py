@@ -118,6 +118,8 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
         done = [(None, 0) if s is None else without(x, s) for x, s in zip(lines, stretches)]
         return pd.DataFrame(done, columns=["text", "removed"])
 
+    # otherwise a filter on the result would cut all texts a second time, beside the first
+    cut = cut.asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("text_key"))
     found = repeated_stretches(docs)
     same = rows["text_key"].eqNullSafe(found["key"]) & rows["id"].eqNullSafe(found["doc_id"])

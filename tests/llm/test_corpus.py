@@ -114,6 +114,11 @@ def test_repeated_passages_equal_a_plain_search(spark):
     assert line_dedup.dedupe_lines(empty(spark)).count() == 0
 
 
+def test_a_filter_on_the_result_cuts_no_text_twice(spark):
+    found = line_dedup.dedupe_lines(documents(spark, ["one\ntwo\nthree"] * 2)).where("removed = 0 or text rlike 'o'").select("text")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeated_passages_on_one_or_two_lines(spark):
     sentences = [prose(s, 6 + s % 9) + "." for s in range(40)]
     passage, loose, dense = " ".join(sentences[:7]), prose(77, 60), "".join(map(chr, range(0x4E00, 0x4E78)))
