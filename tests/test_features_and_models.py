@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from punctual.functions import features as feat
 from punctual.operators.calibration import fit_platt
 from punctual.operators.models import PRESETS, fit_spark_model
-from punctual.operators.training_table import FeatureState, fit_medians, prepare_features
+from punctual.operators.training_table import FeatureState, fit_medians, prepare_features, split_valid_rows
 from punctual.sources.bundle import BundleError, load_bundle, save_bundle
 from punctual.sources.tables import SHIPMENTS_SCHEMA
+from tests.test_streaming import DOMAINS
 
 # Shipments rows whose fourth and fifth leave the form's domains to hit each zero denominator;
 # the last row repeats the fifth.
@@ -150,3 +151,18 @@ def test_bundle_round_trip_and_missing_part(spark):
     with pytest.raises(BundleError, match="features.json"):
         load_bundle(spark, broken)
     assert math.isfinite(sum(a.values()))
+
+
+def test_a_split_reads_and_checks_the_shipments_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    rows = spark.createDataFrame(GOLDEN_ROWS, SHIPMENTS_SCHEMA).withColumn("gender", counted("gender"))
+    valid, _ = split_valid_rows(rows, DOMAINS)
+    assert sorted(r["id"] for r in valid.collect()) == [1, 2, 3, 4, 5]
+    # once for the rows, and once for the number of different rows of each id
+    assert calls.value <= 2 * len(GOLDEN_ROWS)
