@@ -8,7 +8,8 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from punctual.operators.models import PRESETS, in_fixed_order, random_forest, vectors
+from punctual.operators import models
+from punctual.operators.models import PRESETS, RandomForestClassifier, forest_arrays, in_fixed_order, random_forest, vectors
 from punctual.operators.suite import fit_model, fit_rbf_svm
 from punctual.operators.training_table import FeatureState
 from punctual.plans.common import prepared_training
@@ -83,3 +84,24 @@ def test_a_forest_keeps_the_rows_places_and_grows_the_same_trees(spark):
     rows, forest = vectors(in_fixed_order(train)), random_forest(10, 5, 5, 19)
     assert forest.getCacheNodeIds()
     assert forest.fit(rows).toDebugString.split("\n")[1:] == forest.copy().setCacheNodeIds(False).fit(rows).toDebugString.split("\n")[1:]
+
+
+def test_a_forest_as_arrays_gives_the_probabilities_and_importances_of_spark_ml(spark):
+    train, val = _rows(spark)
+    forest = random_forest(12, 6, 5, 19).fit(vectors(in_fixed_order(train)))
+    arrays = forest_arrays(forest, spark)
+    both = forest.transform(vectors(val)).select(models.vector_to_array("probability")[1].alias("a"), arrays.probability().alias("b")).collect()
+    assert len({r["a"] for r in both}) > 10 and all(abs(r["a"] - r["b"]) < 1e-12 for r in both)
+    assert all(abs(a - b) < 1e-12 for a, b in zip(forest.featureImportances.toArray(), arrays.importances))
+
+
+def test_a_forest_of_many_rows_grows_few_trees_at_once(spark, monkeypatch):
+    train, val = _rows(spark)
+    grown, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: grown.append(self.getNumTrees()) or fit(self, rows))
+    monkeypatch.setattr(models, "ROWS_TIMES_TREES", 0, raising=False)
+    forest = fit_model("random_forest", {"trees": 60, "max_depth": 4, "min_leaf": 5}, train)
+    assert grown == [25, 25, 10]
+    trees = [(f.tolist(), t.tolist()) for f, t in zip(forest.model.feature, forest.model.threshold)]
+    assert len(trees) == 60 and all(trees.count(tree) == 1 for tree in trees)
+    assert all(0 <= r["score"] <= 1 for r in forest.score(val, keep=("id",)).collect()) and abs(sum(forest.model.importances) - 1) < 1e-9
